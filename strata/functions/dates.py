@@ -30,7 +30,7 @@ def parse_int_date(c: str | Column) -> Column:
     """
     text = _col(c).cast("string")
     return F.when(
-        (_col(c) != 0) & (F.length(text) == 8), F.try_to_date(text, F.lit("yyyyMMdd"))
+        (_col(c) != 0) & (F.length(text) == 8), F.try_to_date(text, "yyyyMMdd")
     )
 
 
