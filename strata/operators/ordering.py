@@ -318,6 +318,21 @@ def running_totals(
     return out
 
 
+def cumulative(
+    df: DataFrame,
+    order: Sequence[Key | str],
+    values: Mapping[str, str | Column],
+    partition_by: Sequence[str] = (),
+    **tuning,
+) -> DataFrame:
+    """Running sums of several values in one ordered pass: ``{output column: value}``."""
+    cols = {f"c{i}": (F.col(v) if isinstance(v, str) else v) for i, v in enumerate(values.values())}
+    out, _ = _scan(df, partition_by, order, cols, **tuning)
+    for i, name in enumerate(values):
+        out = out.withColumnRenamed(f"_cum_c{i}", name).drop(f"_rem_c{i}")
+    return out.drop("_pos")
+
+
 def ntile(position: str | Column, total: int, n: int) -> Column:
     """NTILE(n) from a 1-based position among ``total`` rows; earlier buckets take the remainder."""
     p = F.col(position) if isinstance(position, str) else position
