@@ -14,23 +14,26 @@ def left_join(
     right: DataFrame,
     left_keys: Sequence[str],
     right_keys: Sequence[str],
+    spread: int = 1024,
 ) -> DataFrame:
-    """Left equi-join that keeps NULL-key rows out of the shuffle.
+    """Left equi-join that keeps NULL-key rows from piling up in one reducer.
 
-    NULL keys never match, yet hashing sends them all to one reducer.  Those rows are passed
-    through with NULL right-hand columns and unioned with the join of the keyed rows.  The right
-    side's columns must not clash with the left's.
+    NULL keys never match, yet hashing would send them all to one task.  Each side joins on
+    (key, key-is-missing): a left row with a NULL key takes a stand-in key spread over ``spread``
+    values by a hash of the row, flagged as missing, so it matches nothing and lands anywhere.
+    One pass over ``left``; the right side's columns must not clash with the left's.
     """
-    known = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in left_keys])
-    cond = reduce(
-        lambda a, b: a & b, [left[lk] == right[rk] for lk, rk in zip(left_keys, right_keys)]
+    missing = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in left_keys])
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(spread))
+    lk = left.select(
+        "*",
+        *[F.coalesce(F.col(k), salt.cast(left.schema[k].dataType)).alias(f"_lj_k{i}") for i, k in enumerate(left_keys)],
+        missing.alias("_lj_miss"),
     )
-    matched = left.where(known).join(right, cond, "left")
-    missing = left.where(~known).select(
-        *[F.col(c) for c in left.columns],
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields],
-    )
-    return matched.unionByName(missing)
+    rk = right.select("*", F.lit(False).alias("_rj_miss"))
+    cond = [lk[f"_lj_k{i}"] == rk[r] for i, r in enumerate(right_keys)] + [lk["_lj_miss"] == rk["_rj_miss"]]
+    joined = lk.join(rk, reduce(lambda a, b: a & b, cond), "left")
+    return joined.drop(*[f"_lj_k{i}" for i in range(len(left_keys))], "_lj_miss", "_rj_miss")
 
 
 def one_row(df: DataFrame) -> DataFrame:

@@ -189,10 +189,6 @@ def full_refresh(spark: SparkSession, source: str, work: str) -> DataFrame:
 # --- Query entry points ---------------------------------------------------------------------------
 
 
-def _has(spark: SparkSession, work: str, layer: str, names) -> bool:
-    return all(tables.current_version(spark, posixpath.join(work, layer, n)) for n in names)
-
-
 def load_bronze_query(spark: SparkSession, folder: str) -> DataFrame:
     work = dataset_folder(spark, folder)
     rows = load_bronze(spark, folder, work, Audit(spark, work))
@@ -202,32 +198,35 @@ def load_bronze_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_silver_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze from the feeds, then silver; returns the silver row counts."""
     work = dataset_folder(spark, folder)
     audit = Audit(spark, work)
-    if not _has(spark, work, "bronze", feeds.FEEDS):
-        load_bronze(spark, folder, work, audit)
+    load_bronze(spark, folder, work, audit)
     rows = load_silver(spark, work, audit)
     return spark.createDataFrame(rows, "table_name STRING, rows_written BIGINT")
 
 
 def build_gold_star_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze, silver and the gold star from the feeds; returns the gold row counts."""
     work = dataset_folder(spark, folder)
     audit = Audit(spark, work)
-    if not _has(spark, work, "silver", feeds.FEEDS):
-        if not _has(spark, work, "bronze", feeds.FEEDS):
-            load_bronze(spark, folder, work, audit)
-        load_silver(spark, work, audit)
+    load_bronze(spark, folder, work, audit)
+    load_silver(spark, work, audit)
     rows = build_gold(spark, work, audit)
     return spark.createDataFrame(rows, "table_name STRING, rows_written BIGINT")
 
 
 def customer_report_table_query(spark: SparkSession, folder: str) -> DataFrame:
-    """The customer report written as a table for readers, read back from that table."""
+    """The customer report, built from the feeds and written as a table for readers."""
     work = dataset_folder(spark, folder)
     audit = Audit(spark, work)
-    if not _has(spark, work, "gold", ("dim_customers", "dim_products", "sales_fact")):
-        build_gold_star_query(spark, folder)
-    path, _ = write_report(spark, work, audit)
+    report = reports.customer_report(gold.star_from_feeds(spark, folder))
+
+    def run():
+        return tables.publish(report, posixpath.join(work, "report", "customer_report"))
+
+    (path, rows), secs = _timed(audit, "report", "customer_report", run)
+    audit.record("report", "customer_report", None, rows, None, "ok", secs)
     return spark.read.parquet(path)
 
 
