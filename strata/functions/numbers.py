@@ -31,8 +31,11 @@ def repaired_price(sales: str | Column, qty: str | Column, price: str | Column)
 
 def truncating_div(num: str | Column, den: str | Column) -> Column:
     """Integer quotient truncated toward zero; NULL when the divisor is 0 or NULL."""
-    n, d = _col(num), _col(den)
-    return F.when(d != 0, F.try_divide(n.cast("decimal(38,0)"), d.cast("decimal(38,0)")).cast("bigint"))
+    n, d = _col(num).cast("bigint"), _col(den).cast("bigint")
+    # n - n % d is an exact multiple of d (the remainder keeps n's sign), so the decimal
+    # quotient is a whole number and no rounding can push it past the true value.
+    exact = (n - n % d).cast("decimal(20,0)") / d.cast("decimal(20,0)")
+    return F.when(d != 0, exact.cast("bigint"))
 
 
 def first_match(rules: Sequence[tuple[Column, str]], default: str) -> Column:
@@ -48,7 +51,8 @@ def percent_label(part: str | Column, whole: str | Column, places: int = 2) -> C
 
     NULL when either side is NULL or ``whole`` is 0.
     """
-    p, w = _col(part).cast("decimal(38,0)"), _col(whole).cast("decimal(38,0)")
+    # decimal(20,0) operands keep 18 fractional digits, so the value is rounded only once.
+    p, w = _col(part).cast("decimal(20,0)"), _col(whole).cast("decimal(20,0)")
     pct = F.round(F.try_divide(p * 100, w), places).cast(f"decimal(38,{places})").cast("string")
     trimmed = F.regexp_replace(F.regexp_replace(pct, "0+$", ""), "\\.$", "")
     return F.when(w != 0, F.concat(trimmed, F.lit("%")))
