@@ -109,13 +109,18 @@ def migrate_order_columns(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def clustered_copy(df: DataFrame, key: str, table: str) -> str:
+    """Fails when ``key`` is NULL or repeats; otherwise writes a copy clustered by ``key``."""
+    if key_violations(df, [key]).limit(1).count():
+        raise ValueError(f"{key} is NULL or repeated; refusing to write the clustered copy")
+    path, _ = tables.write_clustered(df, [key], table)
+    return path
+
+
 def customers_clustered_copy(spark: SparkSession, folder: str) -> DataFrame:
     """Primary-key check, then a copy range-clustered and sorted by customer id."""
     customers = read_table(spark, folder, "shop_customers")
-    bad = key_violations(customers, ["customerid"]).limit(1).count()
-    if bad:
-        raise ValueError("customerid is NULL or repeated; refusing to write the clustered copy")
-    path, _ = tables.write_clustered(customers, ["customerid"], _table(spark, folder, "customers_clustered"))
+    path = clustered_copy(customers, "customerid", _table(spark, folder, "customers_clustered"))
     return spark.read.parquet(path)
 
 
@@ -143,7 +148,6 @@ def order_details_view(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_details_excluding_country(spark: SparkSession, folder: str, excluded: str = "USA") -> DataFrame:
     """The wide view without one country, published as a named temporary view."""
-    saved = tables.current_version(spark, _table(spark, folder, "order_details"))
-    details = spark.read.parquet(saved) if saved else shop.order_details(spark, folder)
+    details = shop.order_details(spark, folder)
     shop.order_details_excluding(details, excluded).createOrReplaceTempView("order_details_excluding_country")
     return spark.table("order_details_excluding_country")
