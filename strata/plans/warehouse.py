@@ -72,12 +72,26 @@ def _timed(audit: Audit, layer: str, table: str, fn):
 # --- Layers ---------------------------------------------------------------------------------------
 
 
-def load_bronze(spark: SparkSession, source: str, work: str, audit: Audit) -> list[tuple]:
-    """Typed feeds into bronze; over-long rows into rejects.  Returns (feed, read, loaded, rejected)."""
+def load_bronze(
+    spark: SparkSession,
+    source: str,
+    work: str,
+    audit: Audit,
+    fmt: str = "parquet",
+    names: tuple[str, ...] = feeds.FEEDS,
+) -> list[tuple]:
+    """Typed feeds (Parquet, or CSV with a header line) into bronze; over-long rows into rejects.
+
+    Returns (feed, read, loaded, rejected) per feed.  Each feed is parsed once and the parse is
+    checkpointed, so the bronze and reject writes split the same rows: with CSV, a column the
+    split does not select could otherwise be pruned from the parse and hide a bad row.
+    """
     out = []
-    for feed in feeds.FEEDS:
+    for feed in names:
         def run(feed=feed):
-            raw = feeds.read_table(spark, source, feed)
+            raw = feeds.read_feed(spark, source, feed, fmt)
+            if fmt == "csv":
+                raw = raw.checkpoint(eager=True)
             _, loaded = tables.publish(feeds.accepted(raw), posixpath.join(work, "bronze", feed))
             _, rejected = tables.publish(
                 feeds.rejected(raw, feed), posixpath.join(work, "rejects", feed)

@@ -90,6 +90,13 @@ def read_csv_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
     )
 
 
+def read_feed(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """A feed from ``folder`` as ``<name>.parquet`` or, with ``fmt="csv"``, ``<name>.csv``."""
+    if fmt == "csv":
+        return read_csv_feed(spark, posixpath.join(folder, f"{name}.csv"), name)
+    return read_table(spark, folder, name)
+
+
 def _string_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
 

@@ -140,3 +140,24 @@ def test_sales_stream_restart_neither_loses_nor_repeats(spark):
     rejects = spark.read.parquet(posixpath.join(work, "stream", "sales_rejects"))
     assert rejects.count() == 1
 
+
+
+def test_bronze_from_csv(spark):
+    folder = tempfile.mkdtemp(prefix="strata-csv-")
+    work = _root(spark)
+    # Made-up category rows: CRLF line ends, a quoted comma, one subcategory over 50 characters.
+    text = (
+        "ID,CAT,SUBCAT,MAINTENANCE\r\n"
+        "AC_BR,Accessories,Bike Racks,Yes\r\n"
+        'AC_BS,"Accessories, misc",Bike Stands,No \r\n'
+        "CL_CA,Clothing," + "C" * 51 + ",No\r\n"
+    )
+    with open(os.path.join(folder, "erp_px_cat_g1v2.csv"), "w", newline="") as fh:
+        fh.write(text)
+    out = warehouse.load_bronze(
+        spark, folder, work, warehouse.Audit(spark, work), fmt="csv", names=("erp_px_cat_g1v2",)
+    )
+    assert out == [("erp_px_cat_g1v2", 3, 2, 1)]
+    bronze = tables.read_current(spark, posixpath.join(work, "bronze", "erp_px_cat_g1v2"))
+    assert sorted(r.cat for r in bronze.collect()) == ["Accessories", "Accessories, misc"]
+    assert sorted(r.maintenance for r in bronze.collect()) == ["No ", "Yes"]
