@@ -36,14 +36,18 @@ def left_join(
     return joined.drop(*[f"_lj_k{i}" for i in range(len(left_keys))], "_lj_miss", "_rj_miss")
 
 
-def one_row(df: DataFrame) -> DataFrame:
-    """Marks a global aggregate (exactly one row) for broadcast."""
-    return F.broadcast(df)
+def scalars(aggregate: DataFrame) -> list[Column]:
+    """The columns of a one-row global aggregate as scalar subqueries.
+
+    Spark runs the aggregate once (subqueries over the same plan are merged) and substitutes the
+    values, so attaching them to every row needs no join.
+    """
+    return [aggregate.select(c).scalar().alias(c) for c in aggregate.columns]
 
 
 def attach_scalar(df: DataFrame, aggregate: DataFrame) -> DataFrame:
     """Adds the columns of a one-row aggregate to every row (uncorrelated scalar subquery)."""
-    return df.crossJoin(one_row(aggregate))
+    return df.select("*", *scalars(aggregate))
 
 
 def not_in(left: DataFrame, key: str, right: DataFrame, right_key: str) -> DataFrame:
@@ -60,9 +64,9 @@ def not_in(left: DataFrame, key: str, right: DataFrame, right_key: str) -> DataF
     )
     distinct = keys.where(F.col("_ni_key").isNotNull()).distinct()
     survivors = left.join(distinct, left[key] == distinct["_ni_key"], "left_anti")
-    flagged = survivors.crossJoin(one_row(summary))
-    keep = (F.col("_ni_n") == 0) | ((F.col("_ni_null") == 0) & F.col(key).isNotNull())
-    return flagged.where(keep).drop("_ni_n", "_ni_null")
+    n, has_null = scalars(summary)
+    keep = (n == 0) | ((has_null == 0) & F.col(key).isNotNull())
+    return survivors.where(keep)
 
 
 def semi_join(left: DataFrame, key: str, right: DataFrame, right_key: str) -> DataFrame:
