@@ -129,12 +129,17 @@ class Buckets:
 def range_buckets(
     df: DataFrame,
     keys: Sequence[Key],
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
+    rows_per_bucket: int | None = None,
+    max_buckets: int | None = None,
     seed: int = 7,
 ) -> Buckets:
-    """Adds ``BUCKET``: the row's range bucket under ``keys``; equal keys share a bucket."""
+    """Adds ``BUCKET``: the row's range bucket under ``keys``; equal keys share a bucket.
+
+    ``rows_per_bucket`` and ``max_buckets`` default to the module settings at call time.
+    """
     keys = list(keys)
+    rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
+    max_buckets = max_buckets or MAX_BUCKETS
     n = df.count()
     wanted = min(max_buckets, max(1, math.ceil(n / max(1, rows_per_bucket))))
     bounds: list[tuple] = []
@@ -180,8 +185,8 @@ def _scan(
     group: Sequence[str],
     order: Sequence[Key | str],
     sums: Mapping[str, Column] | None = None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_buckets: int = MAX_BUCKETS,
+    rows_per_bucket: int | None = None,
+    max_buckets: int | None = None,
 ) -> tuple[DataFrame, Buckets]:
     """One ordered pass over ``group`` partitions: positions and running / remaining sums.
 

@@ -1,0 +1,32 @@
+"""The ordered queries give the same answers when their inputs are cut into many range buckets."""
+
+from __future__ import annotations
+
+import pytest
+
+from strata.operators import ordering
+from strata.plans import gold, shop, silver
+
+from .oracle import assert_same, duck
+
+CASES = [
+    (shop, "order_rankings", 700),
+    (shop, "product_rank_labels", 700),
+    (shop, "running_status_sales", 700),
+    (shop, "running_average_with_peers", 700),
+    (shop, "moving_average_sales", 700),
+    (shop, "sales_buckets", 700),
+    (shop, "sales_distribution", 700),
+    (shop, "next_order_gap", 700),
+    (shop, "loyalty_rank", 60),
+    (shop, "customer_sales_rank", 60),
+    (silver, "silver_products", 9),
+    (gold, "dim_customers", 150),
+    (gold, "dim_products", 5),
+]
+
+
+@pytest.mark.parametrize("module,name,rows", CASES, ids=[c[1] for c in CASES])
+def test_many_buckets_match_sql(spark, sf001, monkeypatch, module, name, rows):
+    monkeypatch.setattr(ordering, "ROWS_PER_BUCKET", rows)
+    assert_same(getattr(module, name)(spark, sf001), duck(sf001), getattr(module, name.upper() + "_SQL"))
