@@ -89,3 +89,19 @@ def test_ntile_matches_window(spark, n):
     got = got.withColumn("t", O.ntile("p", total, n))
     want = df.withColumn("t", F.ntile(n).over(W.orderBy("v", "id")))
     assert sorted(got.select("id", "t").collect()) == sorted(want.select("id", "t").collect())
+
+
+def test_hot_group_is_split_across_buckets(spark):
+    # A third of the rows share one group key; the order column still splits them.
+    n = 3000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit(-7)).otherwise(F.col("id")).alias("g"), F.col("id").alias("t")
+    )
+    b = O.range_buckets(df, [O.asc("g"), O.asc("t")], rows_per_bucket=100).frame
+    hot = b.where(F.col("g") == -7).select(O.BUCKET).distinct().count()
+    sizes = [r["count"] for r in b.groupBy(O.BUCKET).count().collect()]
+    assert hot >= 5
+    assert max(sizes) <= 4 * 100
+    got = O.row_numbers(df, [O.asc("t")], "rn", partition_by=["g"], rows_per_bucket=100)
+    hot_positions = sorted(r.rn for r in got.where(F.col("g") == -7).collect())
+    assert hot_positions == list(range(1, n // 3 + 1))
