@@ -15,14 +15,23 @@ def left_join(
     left_keys: Sequence[str],
     right_keys: Sequence[str],
     spread: int = 1024,
+    broadcast_right: bool = False,
 ) -> DataFrame:
     """Left equi-join that keeps NULL-key rows from piling up in one reducer.
 
+    With ``broadcast_right`` (for a right side whose size the caller has checked) the left side is
+    not shuffled at all and NULL keys need no spreading.
+
     NULL keys never match, yet hashing would send them all to one task.  Each side joins on
     (key, key-is-missing): a left row with a NULL key takes a stand-in key spread over ``spread``
     values by a hash of the row, flagged as missing, so it matches nothing and lands anywhere.
     One pass over ``left``; the right side's columns must not clash with the left's.
     """
+    if broadcast_right:
+        cond = reduce(
+            lambda a, b: a & b, [left[lk] == right[rk] for lk, rk in zip(left_keys, right_keys)]
+        )
+        return left.join(F.broadcast(right), cond, "left")
     missing = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in left_keys])
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(spread))
     lk = left.select(
