@@ -61,6 +61,12 @@ FEEDS = (
 )
 
 
+def columns_of(name: str) -> list[tuple[str, str]]:
+    """(column, Spark SQL type name in lower case) of a declared schema, without a session."""
+    pairs = [part.strip().split(" ", 1) for part in SCHEMAS[name].split(",")]
+    return [(col, typ.strip().lower()) for col, typ in pairs]
+
+
 def schema_of(name: str) -> StructType:
     return StructType.fromDDL(SCHEMAS[name])
 
