@@ -82,3 +82,8 @@ def concat_null_propagating(parts: Sequence[str | Column], sep: str = " ") -> Co
             out.append(F.lit(sep))
         out.append(_col(p))
     return F.concat(*out)
+
+
+def prefer_source(master: str | Column, fallback: str | Column, missing: str = NA) -> Column:
+    """The master value unless it is NULL or ``missing``; else the fallback; else ``missing``."""
+    return F.coalesce(F.nullif(_col(master), F.lit(missing)), _col(fallback), F.lit(missing))

@@ -146,6 +146,11 @@ def order_details_view(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def drop_view(spark: SparkSession, name: str) -> bool:
+    """Removes a published view; True when it existed."""
+    return spark.catalog.dropTempView(name)
+
+
 def order_details_excluding_country(spark: SparkSession, folder: str, excluded: str = "USA") -> DataFrame:
     """The wide view without one country, published as a named temporary view."""
     details = shop.order_details(spark, folder)
