@@ -86,6 +86,25 @@ def _literal(value, dtype: DataType) -> Column:
     return F.lit(value).cast(dtype)
 
 
+def _sql_literal(value, dtype: DataType) -> str:
+    """A typed SQL literal for one boundary value."""
+    type_sql = dtype.simpleString()
+    if value is None:
+        return f"CAST(NULL AS {type_sql})"
+    if isinstance(value, str):
+        escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+        return f"CAST('{escaped}' AS {type_sql})"
+    if isinstance(value, dt.datetime):
+        return f"CAST('{value.isoformat(sep=' ')}' AS {type_sql})"
+    if isinstance(value, (dt.date, decimal.Decimal)):
+        return f"CAST('{value}' AS {type_sql})"
+    if isinstance(value, float):
+        return f"CAST('{value!r}' AS {type_sql})"
+    if isinstance(value, bool):
+        return f"CAST({str(value).lower()} AS {type_sql})"
+    return f"CAST({int(value)} AS {type_sql})"
+
+
 def _strictly_after(key: Key, value, dtype: DataType) -> Column:
     c = F.col(key.name)
     if value is None:
@@ -119,6 +138,59 @@ def _bucket_expr(keys: list[Key], types: list[DataType], bounds: list[tuple]) ->
     return build(0, len(bounds))
 
 
+#: Boundary counts up to this use a literal comparison tree; more use an array binary search.
+TREE_BOUNDS = 63
+
+
+def _after_value(key: Key, bound: Column) -> Column:
+    """Row sorts strictly after a boundary value held in a column (which may be NULL)."""
+    c = F.col(key.name)
+    cmp = F.coalesce(c > bound if key.ascending else c < bound, F.lit(False))
+    if key.nulls_go_first:
+        return F.when(bound.isNull(), c.isNotNull()).otherwise(cmp)
+    return F.when(bound.isNull(), F.lit(False)).otherwise(c.isNull() | cmp)
+
+
+def _with_bucket_search(df: DataFrame, keys: list[Key], types: list[DataType], bounds: list[tuple]) -> DataFrame:
+    """Adds ``BUCKET`` by binary search over a literal array of boundary structs.
+
+    The array literal appears once in the plan: it is bound to a lambda variable by ``transform``
+    over a one-element array, and an ``aggregate`` over ``sequence(1, depth)`` carries (lo, hi)
+    through the search.  The expression stays small however many boundaries there are, and each
+    row makes log2(boundaries) comparisons.
+    """
+    n = len(bounds)
+    # One SQL literal for the whole array: a single parse instead of a call per value.
+    structs = ", ".join(
+        "named_struct(" + ", ".join(f"'k{i}', {_sql_literal(v, t)}" for i, (v, t) in enumerate(zip(b, types))) + ")"
+        for b in bounds
+    )
+    arr = F.expr(f"array({structs})")
+    depth = math.ceil(math.log2(n + 1))
+
+    def search(boundaries: Column) -> Column:
+        def step(acc: Column, _: Column) -> Column:
+            lo, hi = acc["lo"], acc["hi"]
+            # While the range is open, mid < hi <= n; clamping only guards closed ranges.
+            mid = F.least(((lo + hi) / 2).cast("int"), F.lit(n - 1))
+            bound = F.element_at(boundaries, mid + 1)
+            after: Column = F.lit(False)
+            for i, key in reversed(list(enumerate(keys))):
+                value = bound.getField(f"k{i}")
+                after = _after_value(key, value) | (F.col(key.name).eqNullSafe(value) & after)
+            open_range = lo < hi
+            return F.struct(
+                F.when(open_range & after, mid + 1).otherwise(lo).alias("lo"),
+                F.when(open_range & ~after, mid).otherwise(hi).alias("hi"),
+            )
+
+        start = F.struct(F.lit(0).alias("lo"), F.lit(n).alias("hi"))
+        return F.aggregate(F.sequence(F.lit(1), F.lit(depth)), start, step, lambda acc: acc["lo"])
+
+    found = F.element_at(F.transform(F.array(arr), search), 1)
+    return df.withColumn(BUCKET, found.cast("int"))
+
+
 @dataclass
 class Buckets:
     frame: DataFrame
@@ -158,18 +230,32 @@ def range_buckets(
             if b is not None and (not bounds or bounds[-1] != b):
                 bounds.append(b)
     types = [df.schema[k.name].dataType for k in keys]
+    if len(bounds) > TREE_BOUNDS:
+        return Buckets(_with_bucket_search(df, keys, types, bounds), n, bounds)
     bucket = _bucket_expr(keys, types, bounds) if bounds else F.lit(0)
     return Buckets(df.withColumn(BUCKET, bucket.cast("int")), n, bounds)
 
 
+def _balanced_or(tests: list[Column]) -> Column:
+    """OR of many conditions as a balanced tree, so the expression depth is logarithmic."""
+    while len(tests) > 1:
+        tests = [a | b for a, b in zip(tests[::2], tests[1::2])] + ([tests[-1]] if len(tests) % 2 else [])
+    return tests[0]
+
+
 def _straddlers(df: DataFrame, group: list[str], bounds: list[tuple]) -> Column:
     """Rows of groups that may span several buckets: the groups of the boundary tuples."""
     if not group:
         return F.lit(True)
-    seen = {b[: len(group)] for b in bounds}
+    seen = sorted({b[: len(group)] for b in bounds}, key=repr)
     if not seen:
         return F.lit(False)
     types = [df.schema[g].dataType for g in group]
+    if len(group) == 1:
+        c, t = F.col(group[0]), types[0]
+        values = [v[0] for v in seen if v[0] is not None]
+        test = c.isin([_literal(v, t) for v in values]) if values else F.lit(False)
+        return (test | c.isNull()) if any(v[0] is None for v in seen) else test
     tests = [
         reduce(
             lambda a, b: a & b,
@@ -177,7 +263,7 @@ def _straddlers(df: DataFrame, group: list[str], bounds: list[tuple]) -> Column:
         )
         for values in seen
     ]
-    return reduce(lambda a, b: a | b, tests)
+    return _balanced_or(tests)
 
 
 def _scan(

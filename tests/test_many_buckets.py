@@ -30,3 +30,10 @@ CASES = [
 def test_many_buckets_match_sql(spark, sf001, monkeypatch, module, name, rows):
     monkeypatch.setattr(ordering, "ROWS_PER_BUCKET", rows)
     assert_same(getattr(module, name)(spark, sf001), duck(sf001), getattr(module, name.upper() + "_SQL"))
+
+
+@pytest.mark.parametrize("name", ["order_rankings", "product_rank_labels", "running_status_sales"])
+def test_array_search_buckets_match_sql(spark, sf001, monkeypatch, name):
+    monkeypatch.setattr(ordering, "ROWS_PER_BUCKET", 50)
+    monkeypatch.setattr(ordering, "TREE_BOUNDS", 0)
+    assert_same(getattr(shop, name)(spark, sf001), duck(sf001), getattr(shop, name.upper() + "_SQL"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 import pytest
@@ -105,3 +106,34 @@ def test_hot_group_is_split_across_buckets(spark):
     got = O.row_numbers(df, [O.asc("t")], "rn", partition_by=["g"], rows_per_bucket=100)
     hot_positions = sorted(r.rn for r in got.where(F.col("g") == -7).collect())
     assert hot_positions == list(range(1, n // 3 + 1))
+
+
+@pytest.mark.parametrize("tree_bounds", [0, 63])
+def test_bucket_search_matches_tree(spark, monkeypatch, tree_bounds):
+    monkeypatch.setattr(O, "TREE_BOUNDS", tree_bounds)
+    rows = _rows(3, 400)
+    df = spark.createDataFrame(rows, "id int, g int, v int")
+    keys = [O.asc("g"), O.desc("v"), O.asc("id")]
+    got = O.range_buckets(df, keys, rows_per_bucket=9).frame
+    monkeypatch.setattr(O, "TREE_BOUNDS", 10_000)
+    want = O.range_buckets(df, keys, rows_per_bucket=9).frame
+    a = sorted((r.id, r[O.BUCKET]) for r in got.collect())
+    b = sorted((r.id, r[O.BUCKET]) for r in want.collect())
+    assert a == b
+    # Buckets follow the sort order: each bucket's rows sort after every row of earlier buckets.
+    w = got.orderBy(*[k.sort_col() for k in keys]).select(O.BUCKET).collect()
+    seq = [r[0] for r in w]
+    assert seq == sorted(seq)
+
+
+def test_bucket_search_with_awkward_text(spark, monkeypatch):
+    # Made-up keys with quotes, backslashes, line breaks and NULLs.
+    words = ["a'b", "c\\d", "e\nf", None, "plain", "x'y\\'z", "", " lead"]
+    rows = [(i, words[i % len(words)], i % 5, dt.datetime(2024, 1, 1 + i % 27)) for i in range(300)]
+    df = spark.createDataFrame(rows, "id int, w string, k int, t timestamp_ntz")
+    keys = [O.asc("w"), O.desc("t"), O.asc("id")]
+    monkeypatch.setattr(O, "TREE_BOUNDS", 0)
+    got = O.range_buckets(df, keys, rows_per_bucket=7).frame
+    monkeypatch.setattr(O, "TREE_BOUNDS", 10_000)
+    want = O.range_buckets(df, keys, rows_per_bucket=7).frame
+    assert sorted((r.id, r[O.BUCKET]) for r in got.collect()) == sorted((r.id, r[O.BUCKET]) for r in want.collect())
