@@ -25,8 +25,7 @@ def repaired_sales(sales: str | Column, qty: str | Column, price: str | Column)
 def repaired_price(sales: str | Column, qty: str | Column, price: str | Column) -> Column:
     """Unit price: raw amount / quantity (toward zero) when the raw price is NULL or not positive."""
     s, q, p = _col(sales), _col(qty), _col(price)
-    derived = F.when(q != 0, (s.cast("bigint") / q.cast("bigint")).cast("bigint"))
-    return F.when(p.isNull() | (p <= 0), derived.cast("int")).otherwise(p)
+    return F.when(p.isNull() | (p <= 0), truncating_div(s, q).cast("int")).otherwise(p)
 
 
 def truncating_div(num: str | Column, den: str | Column) -> Column:

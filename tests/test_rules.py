@@ -124,3 +124,11 @@ def test_percent_label(spark):
     df = spark.createDataFrame([(1, 4), (3, 40), (1, 3), (0, 0), (None, 5)], "p bigint, w bigint")
     got = [r[0] for r in df.select(N.percent_label("p", "w")).collect()]
     assert got == ["25%", "7.5%", "33.33%", None, None]
+
+
+def test_spend_segments_treat_unknown_spend_as_new(spark):
+    from strata.plans.reports import segment, spend_segment
+
+    df = spark.createDataFrame([(12, 5000), (12, 4999), (11, 9000), (24, None)], "l int, s bigint")
+    got = [tuple(r) for r in df.select(spend_segment(F.col("l"), F.col("s")), segment(F.col("l"), F.col("s"))).collect()]
+    assert got == [("vip", "vip"), ("regular", "regular"), ("new", "new"), ("new", "regular")]
