@@ -40,6 +40,8 @@ ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 4096
 #: Sample rows drawn per bucket when choosing boundaries.
 SAMPLE_PER_BUCKET = 40
+#: Largest per-value rank table (distinct values) that ``value_ranks`` broadcasts.
+BROADCAST_VALUES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -524,7 +526,7 @@ def value_ranks(
     cume_dist(v) = (rows before v + rows equal to v) / N; percent_rank = (rank - 1) / (N - 1).
     """
     counts = df.groupBy(key.name).agg(F.count(F.lit(1)).alias("_cnt"))
-    ranked, _ = _scan(counts, (), [key], {"n": F.col("_cnt")}, **tuning)
+    ranked, buckets = _scan(counts, (), [key], {"n": F.col("_cnt")}, **tuning)
     # Every value row knows the rows before it, through it and after it, hence N.
     ranked = ranked.withColumn("_before", F.col("_cum_n") - F.col("_cnt")).withColumn(
         "_total", F.col("_cum_n") + F.col("_rem_n") - F.col("_cnt")
@@ -542,5 +544,9 @@ def value_ranks(
         )
         cols.append(pr.cast("double").alias(percent_rank))
     table = ranked.select(*cols)
+    # The number of distinct values was counted while bucketing; a small table is broadcast,
+    # so the input is not shuffled and a hot value does not skew the join.
+    if buckets.rows <= BROADCAST_VALUES:
+        table = F.broadcast(table)
     out = df.join(table, df[key.name].eqNullSafe(table["_rk_key"]), "left")
     return out.drop("_rk_key")
