@@ -62,9 +62,6 @@ class Key:
             return c.asc_nulls_first() if self.nulls_go_first else c.asc_nulls_last()
         return c.desc_nulls_first() if self.nulls_go_first else c.desc_nulls_last()
 
-    def reversed(self) -> "Key":
-        return Key(self.name, not self.ascending, not self.nulls_go_first)
-
 
 def asc(name: str, nulls_first: bool = True) -> Key:
     return Key(name, True, nulls_first)

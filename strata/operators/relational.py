@@ -82,7 +82,3 @@ def semi_join(left: DataFrame, key: str, right: DataFrame, right_key: str) -> Da
     """Rows of ``left`` whose key matches some ``right`` key (IN / EXISTS); NULL never matches."""
     keys = right.select(F.col(right_key).alias("_sj_key")).where(F.col("_sj_key").isNotNull())
     return left.join(keys, left[key] == keys["_sj_key"], "left_semi")
-
-
-def null_safe_on(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]]) -> Column:
-    return reduce(lambda a, b: a & b, [left[x].eqNullSafe(right[y]) for x, y in pairs])
