@@ -132,3 +132,33 @@ def test_spend_segments_treat_unknown_spend_as_new(spark):
     df = spark.createDataFrame([(12, 5000), (12, 4999), (11, 9000), (24, None)], "l int, s bigint")
     got = [tuple(r) for r in df.select(spend_segment(F.col("l"), F.col("s")), segment(F.col("l"), F.col("s"))).collect()]
     assert got == [("vip", "vip"), ("regular", "regular"), ("new", "new"), ("new", "regular")]
+
+
+def test_elapsed_units_against_python(spark):
+    from strata.functions.dates import completed
+
+    def months(a: dt.datetime, b: dt.datetime) -> int:
+        sign = 1 if b >= a else -1
+        lo, hi = (a, b) if sign == 1 else (b, a)
+        m = 12 * (hi.year - lo.year) + hi.month - lo.month
+        if (hi.day, hi.time()) < (lo.day, lo.time()):
+            m -= 1
+        return sign * m
+
+    pairs = [
+        (dt.datetime(2024, 1, 31), dt.datetime(2024, 2, 29)),
+        (dt.datetime(2024, 1, 31, 10), dt.datetime(2024, 3, 31, 9, 59, 59)),
+        (dt.datetime(2023, 12, 31, 23, 59, 59), dt.datetime(2025, 1, 1)),
+        (dt.datetime(2024, 5, 20), dt.datetime(2024, 3, 21)),  # end before start
+        (dt.datetime(2020, 2, 29), dt.datetime(2021, 2, 28)),
+    ]
+    df = spark.createDataFrame(pairs, "a timestamp_ntz, b timestamp_ntz")
+    got = df.select(
+        completed("MONTH", "a", "b").alias("m"), completed("DAY", "a", "b").alias("d"),
+        completed("SECOND", "a", "b").alias("s"),
+    ).collect()
+    for (a, b), r in zip(pairs, got):
+        assert r.m == months(a, b)
+        secs = (b - a).total_seconds()
+        assert r.s == int(secs)
+        assert r.d == int(secs / 86400)
