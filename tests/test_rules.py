@@ -162,3 +162,12 @@ def test_elapsed_units_against_python(spark):
         secs = (b - a).total_seconds()
         assert r.s == int(secs)
         assert r.d == int(secs / 86400)
+
+
+def test_hierarchy_deep_chain_and_duplicates(spark):
+    # A 40-level chain, a branch under it, and a manager id held by two rows.
+    rows = [(1, None)] + [(i, i - 1) for i in range(2, 41)] + [(100, 20), (200, 300), (300, 1), (300, 2), (400, 300)]
+    df = spark.createDataFrame(rows, "id bigint, parent bigint")
+    got = sorted((r.id, r.level) for r in levels(df, "id", "parent").collect())
+    want = sorted([(i, i) for i in range(1, 41)] + [(100, 21), (300, 2), (300, 3), (200, 3), (200, 4), (400, 3), (400, 4)])
+    assert got == want
