@@ -72,6 +72,10 @@ def _timed(audit: Audit, layer: str, table: str, fn):
 # --- Layers ---------------------------------------------------------------------------------------
 
 
+#: Partition column that splits a bronze version into loaded and quarantined rows.
+QUARANTINE = "_quarantined"
+
+
 def load_bronze(
     spark: SparkSession,
     source: str,
@@ -80,11 +84,13 @@ def load_bronze(
     fmt: str = "parquet",
     names: tuple[str, ...] = feeds.FEEDS,
 ) -> list[tuple]:
-    """Typed feeds (Parquet, or CSV with a header line) into bronze; over-long rows into rejects.
+    """Typed feeds (Parquet, or CSV with a header line) into bronze, over-long rows quarantined.
 
-    Returns (feed, read, loaded, rejected) per feed.  Each feed is parsed once and the parse is
-    checkpointed, so the bronze and reject writes split the same rows: with CSV, a column the
-    split does not select could otherwise be pruned from the parse and hide a bad row.
+    One pass per feed: every row is flagged, the version is written partitioned by the flag, and
+    the read and rejected counts are observed during that write.  The accepted partition is the
+    bronze table; the quarantined partition is the reject location.  A CSV parse is checkpointed
+    first, so column pruning cannot hide a malformed row from the split.
+    Returns (feed, read, loaded, rejected) per feed.
     """
     out = []
     for feed in names:
@@ -92,11 +98,14 @@ def load_bronze(
             raw = feeds.read_feed(spark, source, feed, fmt)
             if fmt == "csv":
                 raw = raw.checkpoint(eager=True)
-            _, loaded = tables.publish(feeds.accepted(raw), posixpath.join(work, "bronze", feed))
-            _, rejected = tables.publish(
-                feeds.rejected(raw, feed), posixpath.join(work, "rejects", feed)
+            flagged = raw.withColumn(QUARANTINE, feeds.too_long(raw))
+            _, seen = tables.publish_observed(
+                flagged,
+                posixpath.join(work, "bronze", feed),
+                {"rows": F.count(F.lit(1)), "rejected": F.sum(F.col(QUARANTINE).cast("long"))},
+                [QUARANTINE],
             )
-            return loaded, rejected
+            return seen["rows"] - seen["rejected"], seen["rejected"]
 
         (loaded, rejected), secs = _timed(audit, "bronze", feed, run)
         audit.record("bronze", feed, loaded + rejected, loaded, rejected, "ok", secs)
@@ -104,13 +113,21 @@ def load_bronze(
     return out
 
 
+def read_bronze_table(spark: SparkSession, work: str, feed: str, quarantined: bool = False) -> DataFrame:
+    """The loaded (or quarantined) rows of the current bronze version of ``feed``."""
+    version = tables.current_version(spark, posixpath.join(work, "bronze", feed))
+    if version is None:
+        raise FileNotFoundError(f"no bronze version of {feed}")
+    return tables.read_partition(spark, version, QUARANTINE, quarantined, feeds.schema_of(feed))
+
+
 def load_silver(spark: SparkSession, work: str, audit: Audit, as_of=silver.AS_OF) -> list[tuple]:
     """Six silver tables from the current bronze versions.  A failed table leaves the others
     published; the first error is raised after all six were tried."""
     out, first_error = [], None
     for feed, builder in silver.BUILDERS.items():
         def run(feed=feed, builder=builder):
-            bronze = tables.read_current(spark, posixpath.join(work, "bronze", feed))
+            bronze = read_bronze_table(spark, work, feed)
             return tables.publish(builder(bronze, as_of), posixpath.join(work, "silver", feed))[1]
 
         try:
@@ -249,7 +266,7 @@ def warehouse_full_refresh_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_rejects_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected rows of all six feeds, as written to the reject tables by the bronze load."""
+    """Rejected rows of all six feeds with the first over-long column, its length and the record."""
     parts = [feeds.rejected(feeds.read_table(spark, folder, f), f) for f in feeds.FEEDS]
     out = parts[0]
     for p in parts[1:]:

@@ -15,7 +15,7 @@ import datetime as dt
 import posixpath
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 VERSION_PREFIX = "version="
@@ -54,21 +54,37 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def publish(df: DataFrame, table: str, partition_by: list[str] | None = None) -> tuple[str, int]:
-    """Writes ``df`` as the next version of ``table``; returns (version path, rows written).
+def publish_observed(
+    df: DataFrame, table: str, metrics: dict[str, Column], partition_by: list[str] | None = None
+) -> tuple[str, dict[str, int]]:
+    """Writes ``df`` as the next version of ``table`` and returns (version path, metrics).
 
-    The row count is observed during the write itself, so it costs no extra pass.
+    The metrics (aggregate columns, e.g. row counts) are observed during the write itself, so
+    they cost no extra pass over the data.
     """
-    from pyspark.sql import Observation
-
     path = new_version_path(table)
     obs = Observation()
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    observed = df.observe(obs, *[c.alias(name) for name, c in metrics.items()])
     writer = observed.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return path, int(obs.get["rows"])
+    return path, {name: int(obs.get[name] or 0) for name in metrics}
+
+
+def publish(df: DataFrame, table: str, partition_by: list[str] | None = None) -> tuple[str, int]:
+    """Writes ``df`` as the next version of ``table``; returns (version path, rows written)."""
+    path, seen = publish_observed(df, table, {"rows": F.count(F.lit(1))}, partition_by)
+    return path, seen["rows"]
+
+
+def read_partition(spark: SparkSession, version: str, column: str, value, schema) -> DataFrame:
+    """One partition folder of a written version; empty (with ``schema``) when it holds no rows."""
+    path = posixpath.join(version, f"{column}={str(value).lower() if isinstance(value, bool) else value}")
+    fs, p, _ = _fs(spark, path)
+    if not fs.exists(p):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def append(df: DataFrame, table: str) -> None:

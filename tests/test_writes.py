@@ -40,9 +40,12 @@ def test_bronze_counts_and_rerun(spark, sf0001):
     for feed, read, loaded, rejected in first:
         assert read == loaded + rejected
         assert read == feeds.read_table(spark, sf0001, feed).count()
-        bronze = tables.read_current(spark, posixpath.join(work, "bronze", feed))
+        bronze = warehouse.read_bronze_table(spark, work, feed)
         assert bronze.count() == loaded
         assert bronze.where(feeds.too_long(bronze)).count() == 0
+        held = warehouse.read_bronze_table(spark, work, feed, quarantined=True)
+        assert held.count() == rejected
+        assert held.exceptAll(feeds.read_table(spark, sf0001, feed).where(feeds.too_long(held))).count() == 0
 
 
 def test_full_refresh_twice_gives_same_counts(spark, sf0001):
@@ -158,6 +161,6 @@ def test_bronze_from_csv(spark):
         spark, folder, work, warehouse.Audit(spark, work), fmt="csv", names=("erp_px_cat_g1v2",)
     )
     assert out == [("erp_px_cat_g1v2", 3, 2, 1)]
-    bronze = tables.read_current(spark, posixpath.join(work, "bronze", "erp_px_cat_g1v2"))
+    bronze = warehouse.read_bronze_table(spark, work, "erp_px_cat_g1v2")
     assert sorted(r.cat for r in bronze.collect()) == ["Accessories", "Accessories, misc"]
     assert sorted(r.maintenance for r in bronze.collect()) == ["No ", "Yes"]
