@@ -45,6 +45,20 @@ def left_join(
     return joined.drop(*[f"_lj_k{i}" for i in range(len(left_keys))], "_lj_miss", "_rj_miss")
 
 
+#: Largest lookup table (rows) that ``sized_for_broadcast`` marks for broadcast.
+BROADCAST_ROWS = 1_000_000
+
+
+def sized_for_broadcast(lookup: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Marks ``lookup`` for broadcast when its counted size is at most ``max_rows``.
+
+    Meant for lookups read straight from files, whose count Parquet answers from metadata; a
+    larger lookup is returned unchanged and joined by shuffle.
+    """
+    limit = BROADCAST_ROWS if max_rows is None else max_rows
+    return F.broadcast(lookup) if lookup.count() <= limit else lookup
+
+
 def scalars(aggregate: DataFrame) -> list[Column]:
     """The columns of a one-row global aggregate as scalar subqueries.
 
