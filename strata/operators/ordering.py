@@ -9,7 +9,7 @@ that key in a single task.  The operators here avoid both:
    buckets.
 2. The window runs per ``(bucket, group)``, in parallel.
 3. Only a group that straddles a boundary needs totals from neighbouring buckets.  At most one
-   group straddles each boundary, and those groups are known on the driver from the boundary
+   group straddles each boundary, and those groups are known to the Spark driver from the boundary
    tuples, so the correction table holds at most a few rows per bucket.  Its size is bounded by
    the bucket count, which is why it is broadcast.
 

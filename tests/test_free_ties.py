@@ -1,4 +1,4 @@
-"""Queries whose contracts leave ties free, checked by the properties that are fixed."""
+"""Queries whose definitions leave ties free, checked by the properties that are fixed."""
 
 from __future__ import annotations
 
