@@ -15,33 +15,35 @@ from pyspark.sql import functions as F
 from strata.operators import ordering as O
 
 
-def _ordering(col: str, nulls_lose_when_max: bool) -> Column:
-    c = F.col(col)
-    # A struct (is-not-null, value) orders NULL values below every value.
-    return F.struct(c.isNotNull().alias("known"), c.alias("value")) if nulls_lose_when_max else c
+def _ranking(df: DataFrame, keys: Sequence[str], order: str) -> Column:
+    """(order is known, order, every other column): NULL orders rank below every value, and the
+    remaining columns break ties, so the same input always keeps the same row."""
+    c = F.col(order)
+    rest = [F.col(x) for x in df.columns if x not in keys and x != order]
+    return F.struct(c.isNotNull().alias("_known"), c.alias("_value"), *rest)
 
 
 def keep_latest(df: DataFrame, keys: Sequence[str], order: str, drop_null_keys: bool = True) -> DataFrame:
     """One row per key: the one with the greatest ``order``; a NULL ``order`` loses to any value.
 
-    Rows tied for the greatest value: any one of them.
+    Among rows tied for the greatest value, the one with the greatest remaining columns (NULL
+    lowest) wins, so reruns keep the same row.
     """
     src = df.where(F.col(keys[0]).isNotNull()) if drop_null_keys and len(keys) == 1 else df
     if drop_null_keys and len(keys) > 1:
         for k in keys:
             src = src.where(F.col(k).isNotNull())
-    winner = F.max_by(F.struct(*[F.col(c) for c in df.columns]), _ordering(order, True))
+    winner = F.max_by(F.struct(*[F.col(c) for c in df.columns]), _ranking(df, keys, order))
     return src.groupBy(*keys).agg(winner.alias("_w")).select("_w.*")
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """One row per key (NULL keys form one group): the one with the smallest ``order``.
 
-    A NULL ``order`` sorts first, so it wins; ties go to any one row.
+    A NULL ``order`` sorts first, so it wins; among tied rows the one with the smallest remaining
+    columns (NULL lowest) wins, so reruns keep the same row.
     """
-    c = F.col(order)
-    rank = F.struct(c.isNotNull().alias("known"), c.alias("value"))
-    winner = F.min_by(F.struct(*[F.col(x) for x in df.columns]), rank)
+    winner = F.min_by(F.struct(*[F.col(x) for x in df.columns]), _ranking(df, keys, order))
     return df.groupBy(*keys).agg(winner.alias("_w")).select("_w.*")
 
 
