@@ -164,3 +164,21 @@ def test_bronze_from_csv(spark):
     bronze = warehouse.read_bronze_table(spark, work, "erp_px_cat_g1v2")
     assert sorted(r.cat for r in bronze.collect()) == ["Accessories", "Accessories, misc"]
     assert sorted(r.maintenance for r in bronze.collect()) == ["No ", "Yes"]
+
+
+def test_ties_resolve_the_same_way_under_any_partitioning(spark, data_dir):
+    from strata.plans import silver
+
+    odd = str(data_dir / "odd")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for parts in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append(
+                sorted(map(repr, silver.silver_customers(spark, odd).collect()))
+                + sorted(map(repr, silver.silver_products(spark, odd).collect()))
+            )
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
