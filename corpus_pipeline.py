@@ -33,7 +33,10 @@ def without(docs: DataFrame, removed: DataFrame) -> DataFrame:
 
 def keep_running_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that fail the quality rules."""
-    return judge(docs).where("kept").select(*docs.columns)
+    # A filter on the verdict alone would be moved below the measures, and each of them computed
+    # again for every mention in it.  Row numbers hold it in place.
+    judged = judge(docs).withColumn("_row", F.monotonically_increasing_id())
+    return judged.where("kept and _row >= 0").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
