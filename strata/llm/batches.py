@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 #: Text bytes handed to one call.  A longer text goes alone, whole.
-PIECE_BYTES = 4_000_000
+PIECE_BYTES = 2_000_000
 
 
 def pieces(batch: pa.RecordBatch, column: str, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:

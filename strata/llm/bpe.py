@@ -16,6 +16,7 @@ import unicodedata
 from array import array
 from collections.abc import Iterable
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N
 VOCABULARY_FILE = "word_bpe_49k.json"
 
 #: Words whose encoding a worker remembers; the memory is emptied when full.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 
 
 def byte_symbols() -> list[str]:
@@ -187,9 +188,11 @@ def encode(df: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
 
     def compute(texts: pa.Array):
-        both = [codec(shared.value).encode_both(t or "") for t in texts.to_pylist()]
-        ids = [array("i", packed) for packed, _ in both]
-        return [len(i) for i in ids], ids, [decoded for _, decoded in both]
+        both = [codec(shared.value).encode_both(t.as_py() or "") for t in texts]
+        sizes = np.array([len(packed) // 4 for packed, _ in both], np.int64)
+        offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
+        ids = pa.array(np.frombuffer(b"".join([packed for packed, _ in both]), np.int32))
+        return sizes, pa.ListArray.from_arrays(offsets, ids), [decoded for _, decoded in both]
 
     return with_text_columns(df, text, ENCODED, compute)
 
@@ -203,8 +206,8 @@ def encode_digests(df: DataFrame, vocabulary: str, text: str = "text", keep=("do
 
     def compute(texts: pa.Array):
         own, rows = codec(shared.value), []
-        for t in texts.to_pylist():
-            packed, decoded = own.encode_both(t or "")
+        for t in texts:
+            packed, decoded = own.encode_both(t.as_py() or "")
             rows.append(
                 (len(packed) // 4, hashlib.sha256(packed).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest())
             )
