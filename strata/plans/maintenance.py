@@ -44,17 +44,23 @@ def _table(spark: SparkSession, folder: str, name: str) -> str:
     return posixpath.join(dataset_folder(spark, folder), "shop", name)
 
 
+def _partitioned_table(spark: SparkSession, folder: str) -> str:
+    """The partitioned orders table of the orders as they are now; changed orders get a new one."""
+    stamp = tables.content_stamp(read_table(spark, folder, "shop_orders"))
+    return _table(spark, folder, posixpath.join("orders_partitioned", stamp))
+
+
 def write_range_partitioned(spark: SparkSession, folder: str) -> str:
     """Writes (orderid, orderdate, sales, partition_number) physically partitioned by range."""
     rows = read_table(spark, folder, "shop_orders").select(
         "orderid", "orderdate", "sales", partition_of(F.col("orderdate")).alias("partition_number")
     )
-    path, _ = tables.publish(rows, _table(spark, folder, "orders_partitioned"), ["partition_number"])
+    path, _ = tables.publish(rows, _partitioned_table(spark, folder), ["partition_number"])
     return path
 
 
 def _partitioned(spark: SparkSession, folder: str, refresh: bool = False) -> DataFrame:
-    path = None if refresh else tables.current_version(spark, _table(spark, folder, "orders_partitioned"))
+    path = None if refresh else tables.current_version(spark, _partitioned_table(spark, folder))
     path = path or write_range_partitioned(spark, folder)
     return spark.read.schema(PARTITIONED_SCHEMA).parquet(path)
 
@@ -100,12 +106,8 @@ def migrate_columns(df: DataFrame) -> DataFrame:
 
 
 def migrate_order_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Migrates the orders table and publishes the result as its next version."""
-    table = _table(spark, folder, "orders")
-    if tables.current_version(spark, table) is None:
-        tables.publish(read_table(spark, folder, "shop_orders"), table)
-    migrated = migrate_columns(tables.read_current(spark, table))
-    path, _ = tables.publish(migrated, table)
+    """Migrates all orders and publishes them as the next version of the orders table."""
+    path, _ = tables.publish(migrate_columns(read_table(spark, folder, "shop_orders")), _table(spark, folder, "orders"))
     return spark.read.parquet(path)
 
 
@@ -132,11 +134,9 @@ def append_missing(target: DataFrame, source: DataFrame, key: str) -> DataFrame:
 
 
 def append_missing_orders(spark: SparkSession, folder: str) -> DataFrame:
-    table = _table(spark, folder, "orders_archive")
-    if tables.current_version(spark, table) is None:
-        tables.publish(read_table(spark, folder, "shop_orders_archive"), table)
-    merged = append_missing(tables.read_current(spark, table), read_table(spark, folder, "shop_orders"), "orderid")
-    path, _ = tables.publish(merged, table)
+    """The archive with the live orders it lacks, published as the next version of its table."""
+    archive, live = (read_table(spark, folder, name) for name in ("shop_orders_archive", "shop_orders"))
+    path, _ = tables.publish(append_missing(archive, live, "orderid"), _table(spark, folder, "orders_archive"))
     return spark.read.parquet(path)
 
 

@@ -204,14 +204,20 @@ def write_report(spark: SparkSession, work: str, audit: Audit) -> tuple[str, int
 def full_refresh(spark: SparkSession, source: str, work: str) -> DataFrame:
     """Bronze, silver, gold, report in order; stops at the first failed layer.  Returns the audit."""
     audit = Audit(spark, work)
-    try:
-        load_bronze(spark, source, work, audit)
-        load_silver(spark, work, audit)
-        build_gold(spark, work, audit)
-        write_report(spark, work, audit)
-    except Exception:
-        # The failed table's audit row holds the error; later layers are skipped.
-        pass
+    steps = {
+        "bronze": lambda: load_bronze(spark, source, work, audit),
+        "silver": lambda: load_silver(spark, work, audit),
+        "gold": lambda: build_gold(spark, work, audit),
+        "report": lambda: write_report(spark, work, audit),
+    }
+    for layer, load in steps.items():
+        try:
+            load()
+        except Exception as error:
+            # A failed table has its own row; an error between two tables gets one for the layer.
+            if not audit.frame().where((F.col("layer") == layer) & (F.col("status") == "failed")).count():
+                audit.record(layer, "all", None, None, None, "failed", 0.0, repr(error))
+            break
     return audit.frame().select(
         "layer", "table_name", "rows_written", "status", "seconds"
     )
@@ -272,8 +278,8 @@ def bronze_rejects_query(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     work = dataset_folder(spark, folder)
-    path, _ = tables.publish(out, posixpath.join(work, "rejects", "_all_feeds"))
-    return spark.read.parquet(path)
+    path, _ = tables.publish(out, posixpath.join(work, "rejects", "_all_feeds"), ["feed"])
+    return spark.read.schema(out.schema).parquet(path).select(*out.columns)
 
 
 def audit_log(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ finished write with ``_SUCCESS``; readers take the newest finished version.  So
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import posixpath
 import uuid
 
@@ -27,6 +28,17 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def content_stamp(df: DataFrame) -> str:
+    """A short name for the files that ``df`` reads: it changes when one is added, removed or
+    written anew."""
+    seen = []
+    for name in sorted(df.inputFiles()):
+        fs, path, _ = _fs(df.sparkSession, name)
+        status = fs.getFileStatus(path)
+        seen.append(f"{name} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(seen).encode()).hexdigest()[:16]
+
+
 def new_version_path(table: str) -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
     return posixpath.join(table, f"{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}")

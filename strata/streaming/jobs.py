@@ -25,13 +25,16 @@ SALES_COLUMNS = [
 
 
 def feed_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """The Parquet files of one feed in ``folder`` as an append-only stream, oldest first."""
+    """One feed in ``folder`` as an append-only stream, oldest first.
+
+    The feed is one file or a folder of part files.  A stream takes a single file only from a
+    pattern, so the last letter is written as one that matches nothing but itself.
+    """
     return (
         spark.readStream.schema(feeds.schema_of(name))
-        .option("pathGlobFilter", f"{name}*.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", False)
-        .parquet(folder)
+        .parquet(posixpath.join(folder, f"{name}.parque[t]"))
     )
 
 

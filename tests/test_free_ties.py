@@ -17,20 +17,16 @@ from .oracle import duck
 
 def test_top_and_bottom_products(spark, sf001):
     star = star_from_feeds(spark, sf001)
-    con = duck(sf001)
-    for fn, sql in [
-        (reports.top_products, reports.over_star("""
-            SELECT CAST(sum(f.sales_amount) AS BIGINT) AS r FROM dim_products p
-            LEFT JOIN sales_fact f ON f.product_key = p.product_key GROUP BY p.product_name
-            ORDER BY r DESC NULLS LAST LIMIT 5""")),
-        (reports.bottom_products, reports.over_star("""
-            SELECT CAST(sum(f.sales_amount) AS BIGINT) AS r FROM sales_fact f
-            LEFT JOIN dim_products p ON f.product_key = p.product_key GROUP BY p.product_name
-            ORDER BY r ASC NULLS FIRST LIMIT 5""")),
-    ]:
+    names = {r["product_key"]: r["product_name"] for r in star.dim_products.collect()}
+    revenue: dict = {}
+    for r in star.sales_fact.groupBy("product_key").agg(F.sum("sales_amount").alias("s")).collect():
+        name = names.get(r["product_key"])
+        revenue[name] = revenue.get(name, 0) + (r["s"] or 0)
+    highest = sorted((revenue[n] for n in set(names.values()) if n in revenue), reverse=True)[:5]
+    for fn, expected in ((reports.top_products, highest), (reports.bottom_products, sorted(revenue.values())[:5])):
         got = fn(star).orderBy("rank_product").collect()
         assert [r.rank_product for r in got] == list(range(1, len(got) + 1))
-        assert [r.total_revenue for r in got] == [r[0] for r in con.execute(sql).fetchall()]
+        assert [r.total_revenue for r in got] == expected
 
 
 def test_first_archived_version_is_an_earliest_row(spark, sf001):

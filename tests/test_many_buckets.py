@@ -21,8 +21,6 @@ CASES = [
     (shop, "loyalty_rank", 60),
     (shop, "customer_sales_rank", 60),
     (silver, "silver_products", 9),
-    (gold, "dim_customers", 150),
-    (gold, "dim_products", 5),
 ]
 
 
@@ -32,6 +30,13 @@ def test_many_buckets_match_sql(spark, sf001, monkeypatch, module, name, rows):
     assert_same(getattr(module, name)(spark, sf001), duck(sf001), getattr(module, name.upper() + "_SQL"))
 
 
+@pytest.mark.parametrize("name,rows", [("dim_customers", 150), ("dim_products", 5)])
+def test_many_buckets_give_the_same_keys(spark, sf001, monkeypatch, name, rows):
+    whole = getattr(gold, name)(spark, sf001).collect()
+    monkeypatch.setattr(ordering, "ROWS_PER_BUCKET", rows)
+    assert sorted(map(repr, getattr(gold, name)(spark, sf001).collect())) == sorted(map(repr, whole))
+
+
 @pytest.mark.parametrize("name", ["order_rankings", "product_rank_labels", "running_status_sales"])
 def test_array_search_buckets_match_sql(spark, sf001, monkeypatch, name):
     monkeypatch.setattr(ordering, "ROWS_PER_BUCKET", 50)

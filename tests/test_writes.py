@@ -122,6 +122,8 @@ def _write_feed(spark, folder: str, name: str, rows) -> None:
 
 def test_sales_stream_restart_neither_loses_nor_repeats(spark):
     folder = tempfile.mkdtemp(prefix="strata-feed-")
+    feed = os.path.join(folder, "crm_sales_details.parquet")
+    os.mkdir(feed)
     work = _root(spark)
     # Made-up sales lines for the test; the second is a re-sent copy, the third too long.
     batch1 = [
@@ -129,11 +131,11 @@ def test_sales_stream_restart_neither_loses_nor_repeats(spark):
         ("SO1", "P1", 10, 20240105, 20240110, 20240120, 20, 2, 10),
         ("SO" + "9" * 60, "P2", 11, 0, None, 20240101, None, 1, 5),
     ]
-    _write_feed(spark, folder, "crm_sales_details.parquet", batch1)
+    _write_feed(spark, feed, "part-1.parquet", batch1)
     sink = jobs.cleanse_sales_stream(spark, folder, work)
     assert spark.read.parquet(sink).count() == 2
     batch2 = [("SO2", "P3", 12, 20240230, 20240301, 20240302, -5, 3, 7)]
-    _write_feed(spark, folder, "crm_sales_details-2.parquet", batch2)
+    _write_feed(spark, feed, "part-2.parquet", batch2)
     jobs.cleanse_sales_stream(spark, folder, work)
     jobs.cleanse_sales_stream(spark, folder, work)
     out = spark.read.parquet(sink)
