@@ -150,10 +150,9 @@ _codecs: dict[str, Codec] = {}
 
 def codec(vocabulary: str) -> Codec:
     """The worker's codec for a vocabulary, built once."""
-    key = hashlib.sha256(vocabulary.encode("utf-8")).hexdigest()
-    if key not in _codecs:
-        _codecs[key] = Codec(vocabulary)
-    return _codecs[key]
+    if vocabulary not in _codecs:
+        _codecs[vocabulary] = Codec(vocabulary)
+    return _codecs[vocabulary]
 
 
 def read_vocabulary(folder: str | None = None) -> str:
@@ -188,7 +187,8 @@ def encode(df: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
 
     def compute(texts: pa.Array):
-        both = [codec(shared.value).encode_both(t.as_py() or "") for t in texts]
+        own = codec(shared.value)
+        both = [own.encode_both(t.as_py() or "") for t in texts]
         sizes = np.array([len(packed) // 4 for packed, _ in both], np.int64)
         offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32())
         ids = pa.array(np.frombuffer(b"".join([packed for packed, _ in both]), np.int32))
