@@ -25,11 +25,10 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, Stru
 from strata.llm.batches import with_text_columns
 
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
-SEPARATORS = regex.compile(r"[\x1c-\x1f]")
 VOCABULARY_FILE = "word_bpe_49k.json"
 
 #: Words whose encoding a worker remembers; the memory is emptied when full.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 
 
 def byte_symbols() -> list[str]:
@@ -104,27 +103,16 @@ class Codec:
 
     def chunk(self, chunk: str) -> tuple[bytes, str]:
         """Ids (little-endian, 32 bits each) and decoded string of text without white space."""
-        words = (chunk,) if chunk.isalpha() else self.words.findall(chunk)
-        ids = [i for w in words for i in self.word(w)]
+        ids = [i for w in self.words.findall(chunk) for i in self.word(w)]
         return array("I", ids).tobytes(), self.decode(ids)
 
-    def remembered(self, chunks: list[str]) -> list[tuple[bytes, str]]:
-        """The encoding of each of ``chunks``; new ones are encoded and remembered."""
-        known = self.known
-        found = list(map(known.get, chunks))
-        for at in [i for i, x in enumerate(found) if x is None]:
-            if len(known) >= REMEMBERED:
-                known.clear()
-            own = chunks[at]
-            found[at] = known[own] = known.get(own) or self.chunk(own)
-        return found
-
     def chunks(self, text: str) -> Iterable[tuple[bytes, str]]:
         """The encoding of each run of text between white space and special tokens."""
         if self.cut_special and "<" in text:
             parts = self.cut_special.split(text)
         else:
             parts = [text]
+        known = self.known
         for part in parts:
             if part in self.special:
                 i = self.special[part]
@@ -132,11 +120,17 @@ class Codec:
                 continue
             # Lower case goes character by character, so a final sigma has no form of its own.
             part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            if SEPARATORS.search(part):  # white space to split(), not to the vocabulary
+            if any(c in part for c in "\x1c\x1d\x1e\x1f"):  # white space to split(), not to the vocabulary
                 words = regex.split(r"\p{White_Space}+", part)
             else:
                 words = part.split()
-            yield from self.remembered(words)
+            for w in words:
+                found = known.get(w)
+                if found is None:
+                    if len(known) >= REMEMBERED:
+                        known.clear()
+                    found = known[w] = self.chunk(w)
+                yield found
 
     def encode_both(self, text: str) -> tuple[bytes, str]:
         """Packed ids of ``text`` and the string they decode to."""
