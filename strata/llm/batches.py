@@ -76,9 +76,10 @@ def text_rows(
         for batch in batches:
             for piece in pieces(batch, "_text"):
                 rows, made = compute(piece.column("_text"))
-                if rows is not None:
-                    piece = piece.take(pa.array(rows, pa.int64()))
                 columns = [piece.column(i) for i in range(len(carried))]
+                if rows is not None:
+                    places = pa.array(rows, pa.int64())
+                    columns = [c.take(places) for c in columns]
                 columns += [c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(made, types)]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 

@@ -10,15 +10,18 @@ spread over machines, so suffixes meet only where they can be equal:
    strings have equal anchors.  Neighbouring strings with the same anchor form a region.
 2. Regions whose anchor occurs once hold nothing repeated.  Regions that are equal as a whole are
    repeated as a whole, and one of them stands for all.
-3. The different regions around one anchor come together once, and their suffixes are sorted.
-   Equal strings are then neighbours.
+3. The different regions around one anchor come together once.  Their strings are taken in blocks
+   that share a core; blocks whose core occurs once drop out, and equal blocks stand for each other.
+   The suffixes of what is left are sorted, so that equal strings become neighbours.
 4. An anchor with very many different regions would be too much for one task.  Its strings are
    counted by their digests instead.
 """
 
 from __future__ import annotations
 
+import collections
 import hashlib
+import itertools
 import posixpath
 import uuid
 from collections.abc import Iterator
@@ -40,10 +43,12 @@ LENGTH = 200
 GRAM = 40
 #: Most different regions around one anchor whose suffixes are sorted in one task.
 SORTED_REGIONS = 1_000
+#: Neighbouring strings in one block.
+STEP = 40
 #: Bytes whose suffixes are sorted at a time, unless the regions of one anchor hold more.
-SORTED_BYTES = 100_000
+SORTED_BYTES = 50_000
 #: Bytes of a long text in which anchors are looked for at a time.
-BLOCK = 1_000_000
+BLOCK = 100_000
 
 _RNG = np.random.default_rng(20240611)
 _ODD = _RNG.integers(1, 2**63, GRAM // 8).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -54,12 +59,13 @@ REGION = StructType(
         StructField("region", LongType()),
         StructField("start", IntegerType()),
         StructField("end", IntegerType()),
+        StructField("anchor", IntegerType()),
     ]
 )
 
 
-def regions_of(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor hash, start and end of each region of ``data``, in order."""
+def regions_of(data: bytes) -> tuple[np.ndarray, ...]:
+    """Anchor hash, start, end and place of the anchor of each region of ``data``, in order."""
     found = []
     for at in range(0, len(data) - LENGTH + 1, BLOCK):
         block = data[at : at + BLOCK + LENGTH - 1]
@@ -81,9 +87,10 @@ def regions_of(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         anchor = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
         cuts = np.flatnonzero(np.diff(anchor)) + 1
         starts, last = np.append(0, cuts), np.append(cuts, len(anchor))
-        found.append((grams[anchor[starts]].view(np.int64), starts + at, last + at + LENGTH - 1))
+        anchor = anchor[starts]
+        found.append((grams[anchor].view(np.int64), starts + at, last + at + LENGTH - 1, anchor + at))
     if not found:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int64)
+        return (np.empty(0, np.int64),) * 4
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -96,18 +103,18 @@ def all_regions(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
     rows, columns = [], []
     for row, text in enumerate(texts):
         data = (text.as_py() or "").encode("utf-8")
-        gram, start, end = regions_of(data)
+        gram, start, end, anchor = regions_of(data)
         region = digests(data[a:b] for a, b in zip(start.tolist(), end.tolist()))
         rows.append(np.full(len(gram), row))
-        columns.append((gram, region, start.astype(np.int32), end.astype(np.int32)))
+        columns.append((gram, region, *(x.astype(np.int32) for x in (start, end, anchor))))
     return np.concatenate(rows), [np.concatenate(x) for x in zip(*columns)]
 
 
-def repeated_starts(regions: list[bytes]) -> list[np.ndarray]:
-    """For each region, where in it a string of 200 bytes starts that starts elsewhere in them too."""
-    # A value below all bytes ends each region, so that no string reaches into the next.
-    values = np.concatenate([np.append(np.frombuffer(r, np.uint8).astype(np.int16) + 1, 0) for r in regions])
-    sizes = np.array([len(r) + 1 for r in regions])
+def repeated_starts(parts: list[bytes]) -> list[np.ndarray]:
+    """For each part, where in it a string of 200 bytes starts that starts elsewhere in them too."""
+    # A value below all bytes ends each part, so that no string reaches into the next.
+    values = np.concatenate([np.append(np.frombuffer(p, np.uint8).astype(np.int16) + 1, 0) for p in parts])
+    sizes = np.array([len(p) + 1 for p in parts])
     ends = np.cumsum(sizes)
     order = np.array(suffix_order(values.tolist()))
     left = np.repeat(ends, sizes) - np.arange(len(values)) - 1
@@ -122,6 +129,24 @@ def repeated_starts(regions: list[bytes]) -> list[np.ndarray]:
     return [np.flatnonzero(own) for own in np.split(repeated, ends[:-1])]
 
 
+def blocks_of(regions: list[dict]) -> list[tuple[int, int, bytes]]:
+    """Blocks of strings that may be repeated among the ``regions`` of one anchor.
+
+    For each its region, where it starts there, and its bytes.  All strings of a block hold its core.
+    Equal strings lie equally far from the anchor, so their blocks have equal cores.
+    """
+    cores: dict[tuple[int, bytes], list[tuple[int, int, bytes]]] = {}
+    for number, region in enumerate(regions):
+        data, anchor = region["bytes"], region["anchor"]
+        for before in range(0, LENGTH - GRAM + 1, STEP):
+            core = anchor - before
+            first, last = max(core - STEP + 1, 0), min(core, len(data) - LENGTH)
+            if first <= last:
+                block = number, first, data[first : last + LENGTH]
+                cores.setdefault((before, data[core : core + LENGTH - STEP]), []).append(block)
+    return [block for blocks in cores.values() if len(blocks) > 1 for block in blocks]
+
+
 def runs(starts: np.ndarray) -> Iterator[tuple[int, int]]:
     """Stretches covered by the strings that begin at the sorted ``starts``."""
     if len(starts):
@@ -131,26 +156,32 @@ def runs(starts: np.ndarray) -> Iterator[tuple[int, int]]:
 
 def sort_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated stretches within regions that come sorted by anchor."""
-
-    def solve(rows: list[dict]) -> pa.RecordBatch:
-        found = [
-            (row["gram"], row["region"], *run)
-            for row, starts in zip(rows, repeated_starts([row["bytes"] for row in rows]))
+    types = {"gram": pa.int64(), "region": pa.int64(), "from": pa.int32(), "to": pa.int32()}
+
+    def solve(found: list[tuple[dict, int, bytes]]) -> pa.RecordBatch:
+        copies = collections.Counter(data for _, _, data in found)
+        distinct = list(copies)
+        starts = dict(zip(distinct, repeated_starts(distinct))) if len(distinct) > 1 else {}
+        starts |= {data: np.arange(len(data) - LENGTH + 1) for data, count in copies.items() if count > 1}
+        rows = [
+            (row["gram"], row["region"], first + start, first + end)
+            for row, first, data in found
             if row["alone"]
-            for run in runs(starts)
+            for start, end in runs(starts[data])
         ]
-        types = [pa.int64(), pa.int64(), pa.int32(), pa.int32()]
-        columns = zip(*found) if found else [[]] * 4
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["gram", "region", "from", "to"])
+        columns = zip(*rows) if rows else [[]] * len(types)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values())], list(types))
 
     waiting, size = [], 0
-    for batch in batches:
-        for row in batch.to_pylist():
-            if size >= SORTED_BYTES and row["gram"] != waiting[-1]["gram"]:
-                yield solve(waiting)
-                waiting, size = [], 0
-            waiting.append(row)
-            size += len(row["bytes"])
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for _, own in itertools.groupby(rows, key=lambda row: row["gram"]):
+        regions = list(own)
+        found = [(regions[number], first, data) for number, first, data in blocks_of(regions)]
+        waiting += found
+        size += sum(len(data) for _, _, data in found)
+        if size >= SORTED_BYTES:
+            yield solve(waiting)
+            waiting, size = [], 0
     if waiting:
         yield solve(waiting)
 
@@ -169,27 +200,29 @@ def repeated_runs(spark: SparkSession, rows: DataFrame) -> DataFrame:
     common = every.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
     met = every.join(common, "gram", "left_semi").checkpoint()
 
-    place = F.min(F.struct("_row", "start", "end")).alias("place")
+    place = F.min(F.struct("_row", "start", "end", "anchor")).alias("place")
     distinct = met.groupBy("gram", "region").agg((F.count(F.lit(1)) == 1).alias("alone"), place).checkpoint()
     mixed = distinct.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.max("alone").alias("open")).where("n > 1 and open")
     wanted = distinct.join(mixed.select("gram", (F.col("n") > SORTED_REGIONS).alias("many")), "gram")
     cuts = wanted.groupBy("place._row").agg(
-        F.collect_list(F.struct("gram", "region", "alone", "many", "place.start", "place.end")).alias("_cuts")
+        F.collect_list(F.struct("gram", "region", "alone", "many", "place.start", "place.end", "place.anchor")).alias("_cuts")
     )
 
     def cut(data: Column) -> Column:
         return F.transform("_cuts", lambda c: F.struct(
             c["gram"].alias("gram"), c["region"].alias("region"), c["alone"].alias("alone"), c["many"].alias("many"),
+            (c["anchor"] - c["start"]).alias("anchor"),
             F.substring(data, c["start"] + 1, c["end"] - c["start"]).alias("bytes"),
         ))
 
     parts = rows.dropna(subset="_text").join(cuts, "_row").select(F.explode(let(F.col("_text").cast("binary"), cut)).alias("c"))
     # A row that is there several times has its regions cut several times.
     parts = parts.select("c.*").groupBy("gram", "region").agg(
-        F.any_value("alone").alias("alone"), F.any_value("many").alias("many"), F.any_value("bytes").alias("bytes")
+        F.any_value("alone").alias("alone"), F.any_value("many").alias("many"), F.any_value("anchor").alias("anchor"),
+        F.any_value("bytes").alias("bytes"),
     ).checkpoint()
 
-    few = parts.where("not many").select("gram", "region", "alone", "bytes").repartition("gram").sortWithinPartitions("gram")
+    few = parts.where("not many").drop("many").repartition("gram").sortWithinPartitions("gram")
     by_order = few.mapInArrow(sort_regions, "gram long, region long, `from` int, `to` int")
 
     offsets = F.sequence(F.lit(0), F.length("bytes") - LENGTH)
