@@ -44,12 +44,17 @@ GRAM = 40
 #: Most different regions around one anchor whose suffixes are sorted in one task.
 SORTED_REGIONS = 1_000
 #: Neighbouring strings in one block.
-STEP = 40
+STEP = 20
 #: Bytes whose suffixes are sorted at a time, unless the regions of one anchor hold more.
 SORTED_BYTES = 50_000
+#: Blocks held at a time, likewise.
+SORTED_BLOCKS = 20_000
 #: Bytes of a long text in which anchors are looked for at a time.
 BLOCK = 100_000
 
+#: Setting that removes shuffle files at the end of each query.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _RNG = np.random.default_rng(20240611)
 _ODD = _RNG.integers(1, 2**63, GRAM // 8).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -129,10 +134,11 @@ def repeated_starts(parts: list[bytes]) -> list[np.ndarray]:
     return [np.flatnonzero(own) for own in np.split(repeated, ends[:-1])]
 
 
-def blocks_of(regions: list[dict]) -> list[tuple[int, int, bytes]]:
+def blocks_of(regions: list[dict]) -> list[tuple[int, int, bytes, bool]]:
     """Blocks of strings that may be repeated among the ``regions`` of one anchor.
 
-    For each its region, where it starts there, and its bytes.  All strings of a block hold its core.
+    For each its region, where it starts there, its bytes, and whether different blocks share its
+    core, so that only an order of their suffixes tells what is repeated.  All strings of a block hold its core.
     Equal strings lie equally far from the anchor, so their blocks have equal cores.
     """
     cores: dict[tuple[int, bytes], list[tuple[int, int, bytes]]] = {}
@@ -144,7 +150,12 @@ def blocks_of(regions: list[dict]) -> list[tuple[int, int, bytes]]:
             if first <= last:
                 block = number, first, data[first : last + LENGTH]
                 cores.setdefault((before, data[core : core + LENGTH - STEP]), []).append(block)
-    return [block for blocks in cores.values() if len(blocks) > 1 for block in blocks]
+    found = []
+    for blocks in cores.values():
+        if len(blocks) > 1:
+            differ = any(data != blocks[0][2] for _, _, data in blocks)
+            found += [(*block, differ) for block in blocks]
+    return found
 
 
 def runs(starts: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -158,14 +169,14 @@ def sort_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Repeated stretches within regions that come sorted by anchor."""
     types = {"gram": pa.int64(), "region": pa.int64(), "from": pa.int32(), "to": pa.int32()}
 
-    def solve(found: list[tuple[dict, int, bytes]]) -> pa.RecordBatch:
-        copies = collections.Counter(data for _, _, data in found)
-        distinct = list(copies)
-        starts = dict(zip(distinct, repeated_starts(distinct))) if len(distinct) > 1 else {}
+    def solve(found: list[tuple[dict, int, bytes, bool]]) -> pa.RecordBatch:
+        copies = collections.Counter(data for _, _, data, _ in found)
+        unsettled = list(dict.fromkeys(data for _, _, data, differ in found if differ))
+        starts = dict(zip(unsettled, repeated_starts(unsettled))) if unsettled else {}
         starts |= {data: np.arange(len(data) - LENGTH + 1) for data, count in copies.items() if count > 1}
         rows = [
             (row["gram"], row["region"], first + start, first + end)
-            for row, first, data in found
+            for row, first, data, _ in found
             if row["alone"]
             for start, end in runs(starts[data])
         ]
@@ -176,10 +187,10 @@ def sort_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in batch.to_pylist())
     for _, own in itertools.groupby(rows, key=lambda row: row["gram"]):
         regions = list(own)
-        found = [(regions[number], first, data) for number, first, data in blocks_of(regions)]
+        found = [(regions[number], *block) for number, *block in blocks_of(regions)]
         waiting += found
-        size += sum(len(data) for _, _, data in found)
-        if size >= SORTED_BYTES:
+        size += sum(len(data) for _, _, data, differ in found if differ)
+        if size >= SORTED_BYTES or len(waiting) >= SORTED_BLOCKS:
             yield solve(waiting)
             waiting, size = [], 0
     if waiting:
@@ -194,14 +205,24 @@ def row_key(key: Column, text: Column) -> Column:
 
 def repeated_runs(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """Repeated stretches, which may overlap, of the ``_text`` of each ``_row``: (``_row``, ``_runs``)."""
-    path = posixpath.join(work_folder(spark, "repeated-passages", uuid.uuid4().hex), "regions")
-    text_rows(rows, "_text", REGION, all_regions, ("_row",)).write.parquet(path)
-    every = spark.read.parquet(path)
+    folder = work_folder(spark, "repeated-passages", uuid.uuid4().hex)
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        # Once a step is stored, nothing reads its shuffle files again, so they need not fill disks.
+        before = spark.conf.get(CLEAN_UP, None)
+        spark.conf.set(CLEAN_UP, "true")
+        try:
+            df.write.parquet(posixpath.join(folder, name))
+        finally:
+            spark.conf.unset(CLEAN_UP) if before is None else spark.conf.set(CLEAN_UP, before)
+        return spark.read.parquet(posixpath.join(folder, name))
+
+    every = stored(text_rows(rows, "_text", REGION, all_regions, ("_row",)), "regions")
     common = every.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("gram")
-    met = every.join(common, "gram", "left_semi").checkpoint()
+    met = stored(every.join(common, "gram", "left_semi"), "met")
 
     place = F.min(F.struct("_row", "start", "end", "anchor")).alias("place")
-    distinct = met.groupBy("gram", "region").agg((F.count(F.lit(1)) == 1).alias("alone"), place).checkpoint()
+    distinct = stored(met.groupBy("gram", "region").agg((F.count(F.lit(1)) == 1).alias("alone"), place), "distinct")
     mixed = distinct.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.max("alone").alias("open")).where("n > 1 and open")
     wanted = distinct.join(mixed.select("gram", (F.col("n") > SORTED_REGIONS).alias("many")), "gram")
     cuts = wanted.groupBy("place._row").agg(
@@ -216,17 +237,14 @@ def repeated_runs(spark: SparkSession, rows: DataFrame) -> DataFrame:
         ))
 
     parts = rows.dropna(subset="_text").join(cuts, "_row").select(F.explode(let(F.col("_text").cast("binary"), cut)).alias("c"))
-    # A row that is there several times has its regions cut several times.
-    parts = parts.select("c.*").groupBy("gram", "region").agg(
-        F.any_value("alone").alias("alone"), F.any_value("many").alias("many"), F.any_value("anchor").alias("anchor"),
-        F.any_value("bytes").alias("bytes"),
-    ).checkpoint()
+    parts = stored(parts.select("c.*"), "parts")
 
-    few = parts.where("not many").drop("many").repartition("gram").sortWithinPartitions("gram")
+    # A row that is there several times has its regions cut several times.
+    few = parts.where("not many").drop("many").repartition("gram").dropDuplicates(["gram", "region"]).sortWithinPartitions("gram")
     by_order = few.mapInArrow(sort_regions, "gram long, region long, `from` int, `to` int")
 
     offsets = F.sequence(F.lit(0), F.length("bytes") - LENGTH)
-    strings = parts.where("many").select("gram", "region", "alone", "bytes", F.explode(offsets).alias("from")).select(
+    strings = parts.where("many").dropDuplicates(["gram", "region"]).select("gram", "region", "alone", "bytes", F.explode(offsets).alias("from")).select(
         "gram", "region", "alone", "from", F.unhex(F.md5(F.substring("bytes", F.col("from") + 1, F.lit(LENGTH)))).alias("string")
     )
     twice = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
