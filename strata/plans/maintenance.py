@@ -146,6 +146,16 @@ def order_details_view(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def order_details_view_written(spark: SparkSession, folder: str) -> DataFrame:
+    """Saves the wide order view twice and returns what a reader finds in the table afterwards.
+
+    The second version replaces the first once it is complete; until then readers see the first.
+    """
+    for _ in range(2):
+        order_details_view(spark, folder)
+    return tables.read_current(spark, _table(spark, folder, "order_details"))
+
+
 def drop_view(spark: SparkSession, name: str) -> bool:
     """Removes a published view; True when it existed."""
     return spark.catalog.dropTempView(name)

@@ -84,7 +84,8 @@ def load_bronze(
     fmt: str = "parquet",
     names: tuple[str, ...] = feeds.FEEDS,
 ) -> list[tuple]:
-    """Typed feeds (Parquet, or CSV with a header line) into bronze, over-long rows quarantined.
+    """Typed feeds (Parquet, or CSV with a header line) into bronze; rows with over-long
+    text and malformed CSV lines are quarantined.
 
     One pass per feed: every row is flagged, the version is written partitioned by the flag, and
     the read and rejected counts are observed during that write.  The accepted partition is the
@@ -98,7 +99,10 @@ def load_bronze(
             raw = feeds.read_feed(spark, source, feed, fmt)
             if fmt == "csv":
                 raw = raw.checkpoint(eager=True)
-            flagged = raw.withColumn(QUARANTINE, feeds.too_long(raw))
+            unfit = feeds.too_long(raw)
+            if feeds.MALFORMED in raw.columns:
+                unfit = unfit | F.col(feeds.MALFORMED).isNotNull()
+            flagged = raw.withColumn(QUARANTINE, unfit)
             _, seen = tables.publish_observed(
                 flagged,
                 posixpath.join(work, "bronze", feed),
@@ -118,7 +122,10 @@ def read_bronze_table(spark: SparkSession, work: str, feed: str, quarantined: bo
     version = tables.current_version(spark, posixpath.join(work, "bronze", feed))
     if version is None:
         raise FileNotFoundError(f"no bronze version of {feed}")
-    return tables.read_partition(spark, version, QUARANTINE, quarantined, feeds.schema_of(feed))
+    schema = feeds.schema_of(feed)
+    if quarantined:
+        schema = schema.add(feeds.MALFORMED, "string")
+    return tables.read_partition(spark, version, QUARANTINE, quarantined, schema)
 
 
 def load_silver(spark: SparkSession, work: str, audit: Audit, as_of=silver.AS_OF) -> list[tuple]:
@@ -282,6 +289,12 @@ def bronze_rejects_query(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(out.schema).parquet(path).select(*out.columns)
 
 
+def customer_report_from_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the warehouse up to gold, then computes the customer report from the saved tables."""
+    build_gold_star_query(spark, folder)
+    return reports.customer_report(written_star(spark, dataset_folder(spark, folder)))
+
+
 def audit_log(spark: SparkSession, folder: str) -> DataFrame:
     """Every audit row written for the warehouse of ``folder``."""
     return spark.read.schema(AUDIT_SCHEMA).parquet(posixpath.join(dataset_folder(spark, folder), "audit")).where(

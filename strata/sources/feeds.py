@@ -17,6 +17,9 @@ from pyspark.sql.types import StringType, StructType
 #: Longest text the bronze tables accept, in characters.
 MAX_TEXT = 50
 
+#: Column with the text of CSV lines that do not fit the declared schema.
+MALFORMED = "_malformed"
+
 #: Declared schemas of the six warehouse feeds and of the shop tables, in column order.
 SCHEMAS: dict[str, str] = {
     "crm_cust_info": (
@@ -48,6 +51,7 @@ SCHEMAS: dict[str, str] = {
         "billaddress STRING, quantity INT, sales INT, creationtime TIMESTAMP_NTZ"
     ),
 }
+SCHEMAS["crm_sales_deliveries"] = "record_id BIGINT, delivery_date DATE, record STRING"
 SCHEMAS["shop_orders_archive"] = SCHEMAS["shop_orders"]
 
 #: The six feeds of the warehouse load, CRM first, in load order.
@@ -84,10 +88,12 @@ def read_csv_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Typed, positional read of a comma-separated feed with one header line.
 
     Fields bind by position to the declared schema; CRLF line ends are consumed by the reader.
-    Values that do not parse become NULL rather than failing the load.
+    A line with a value that does not parse, or with too few or too many fields, has its text in
+    ``MALFORMED``, which is NULL for all others.
     """
     return (
-        spark.read.schema(schema_of(name))
+        spark.read.schema(schema_of(name).add(MALFORMED, "string"))
+        .option("columnNameOfCorruptRecord", MALFORMED)
         .option("header", True)
         .option("enforceSchema", True)
         .option("escape", '"')

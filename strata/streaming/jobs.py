@@ -38,7 +38,8 @@ def feed_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
     )
 
 
-def _run(df: DataFrame, sink: str, checkpoint: str) -> None:
+def run_to_end(df: DataFrame, sink: str, checkpoint: str) -> None:
+    """Writes everything that has arrived to a file sink, then stops."""
     q = (
         df.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -55,8 +56,8 @@ def cleanse_sales_stream(spark: SparkSession, folder: str, work: str) -> str:
     good = silver.sales(feeds.accepted(stream)).select(*SALES_COLUMNS, "dwh_create_date")
     bad = feeds.rejected(stream, "crm_sales_details")
     sink = posixpath.join(work, "stream", "silver_sales")
-    _run(good, sink, posixpath.join(work, "stream", "_checkpoints", "silver_sales"))
-    _run(bad, posixpath.join(work, "stream", "sales_rejects"),
+    run_to_end(good, sink, posixpath.join(work, "stream", "_checkpoints", "silver_sales"))
+    run_to_end(bad, posixpath.join(work, "stream", "sales_rejects"),
          posixpath.join(work, "stream", "_checkpoints", "sales_rejects"))
     return sink
 
@@ -70,7 +71,7 @@ def employee_log_stream(spark: SparkSession, folder: str, work: str) -> str:
         F.current_timestamp().cast("timestamp_ntz").alias("logdate"),
     )
     sink = posixpath.join(work, "stream", "employee_log")
-    _run(log, sink, posixpath.join(work, "stream", "_checkpoints", "employee_log"))
+    run_to_end(log, sink, posixpath.join(work, "stream", "_checkpoints", "employee_log"))
     return sink
 
 
