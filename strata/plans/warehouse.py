@@ -18,6 +18,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.plans import gold, reports, silver
 from strata.session import work_folder
@@ -117,15 +118,20 @@ def load_bronze(
     return out
 
 
-def read_bronze_table(spark: SparkSession, work: str, feed: str, quarantined: bool = False) -> DataFrame:
+def read_bronze_table(
+    spark: SparkSession, work: str, feed: str, quarantined: bool = False, schema: StructType | None = None
+) -> DataFrame:
     """The loaded (or quarantined) rows of the current bronze version of ``feed``."""
     version = tables.current_version(spark, posixpath.join(work, "bronze", feed))
     if version is None:
         raise FileNotFoundError(f"no bronze version of {feed}")
-    schema = feeds.schema_of(feed)
-    if quarantined:
-        schema = schema.add(feeds.MALFORMED, "string")
-    return tables.read_partition(spark, version, QUARANTINE, quarantined, schema)
+    return tables.read_partition(spark, version, QUARANTINE, quarantined, schema or feeds.schema_of(feed))
+
+
+def malformed_lines(spark: SparkSession, work: str, feed: str) -> DataFrame:
+    """The text of the quarantined CSV lines of ``feed`` that do not fit its schema."""
+    text = StructType().add(feeds.MALFORMED, "string")
+    return read_bronze_table(spark, work, feed, True, text).where(F.col(feeds.MALFORMED).isNotNull())
 
 
 def load_silver(spark: SparkSession, work: str, audit: Audit, as_of=silver.AS_OF) -> list[tuple]:

@@ -168,6 +168,21 @@ def test_bronze_from_csv(spark):
     assert sorted(r.maintenance for r in bronze.collect()) == ["No ", "Yes"]
 
 
+def test_malformed_csv_lines_are_quarantined_with_their_text(spark):
+    folder = tempfile.mkdtemp(prefix="strata-csv-")
+    work = _root(spark)
+    # Made-up demographics: a good line, a date that is none, a missing field and one too many.
+    bad = ["CM2,yesterday,F", "CM3,1980-01-01", "CM4,1980-01-01,F,more"]
+    with open(os.path.join(folder, "erp_cust_az12.csv"), "w") as fh:
+        fh.write("\n".join(["CID,BDATE,GEN", "CM1,1980-01-01,F", *bad, ""]))
+    out = warehouse.load_bronze(
+        spark, folder, work, warehouse.Audit(spark, work), fmt="csv", names=("erp_cust_az12",)
+    )
+    assert out == [("erp_cust_az12", 4, 1, 3)]
+    assert [r.cid for r in warehouse.read_bronze_table(spark, work, "erp_cust_az12").collect()] == ["CM1"]
+    assert sorted(r[0] for r in warehouse.malformed_lines(spark, work, "erp_cust_az12").collect()) == bad
+
+
 def test_ties_resolve_the_same_way_under_any_partitioning(spark, data_dir):
     from strata.plans import silver
 
