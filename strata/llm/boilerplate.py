@@ -7,10 +7,13 @@ otherwise the copies of a single page would make all of its lines look like boil
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.batches import free_of
+from strata.session import work_folder
 
 #: Share of a host's pages beyond which a line is boilerplate.
 MAX_RATIO = 0.1
@@ -105,4 +108,7 @@ def page_texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFram
     pages = spark.read.parquet(f"{folder}/pages.parquet").select(
         "page_id", host_of(F.col("url")).alias("host"), visible_lines(F.col("html")).alias("text")
     )
-    return drop_boilerplate(pages, "host")
+    # Counting lines and dropping them each read the texts; stored, they are taken from the HTML once.
+    path = work_folder(spark, "page-texts", uuid.uuid4().hex)
+    pages.write.parquet(path)
+    return drop_boilerplate(spark.read.parquet(path), "host")
