@@ -2,8 +2,9 @@
 
 Besides fixed rules on length and repetition, a document's histograms of character classes and of
 common words are compared with references of each language by Jensen-Shannon distance.  A
-document far from all references is rejected; common words are compared only in texts long enough
-for their shares to mean something.
+document far from all references is rejected.  All other words are a class of their own in the
+histogram of common words, so a list of keywords, which has none of them, is far from every
+language.
 """
 
 from __future__ import annotations
@@ -19,15 +20,18 @@ from strata.llm.columns import BLANKS, let, words
 MIN_WORDS = 50
 #: Highest share, in percent, of words in three-word sequences that a text repeats.
 MAX_REPEATED = 50
-#: Words from which common words are compared.
-MIN_WORDS_FOR_COMMON = 200
 MAX_CLASS_DISTANCE = 0.25
-MAX_COMMON_DISTANCE = 0.75
+MAX_COMMON_DISTANCE = 0.25
+#: The same for texts of fewer than ``LONG_TEXT`` words, whose shares vary more by chance.
+MAX_COMMON_DISTANCE_SHORT = 0.3
+LONG_TEXT = 200
 
 #: Usual shares of character classes in running text: capitals, digits, symbols, other punctuation,
 #: white space, and the rest, which is small letters.
 CLASS_SHARES = (0.03, 0.005, 0.001, 0.025, 0.16, 0.779)
 
+#: Usual share of the words below, taken together, among all words of running text.
+COMMON_SHARE = 0.2
 #: Frequent words of each language; each is taken to make up an equal part of its common words.
 COMMON_WORDS = {
     "en": ("the", "of", "and", "to", "a", "in", "is", "that"),
@@ -147,9 +151,12 @@ def judge(df: DataFrame, text: str = "text") -> DataFrame:
     classes = F.concat("_classes", F.array("_blank", F.col("_chars") - F.col("_blank") - marks))
     by_language = []
     for listed in COMMON_WORDS.values():
-        shares = [1 / len(listed) if w in listed else 0.0 for w in every]
+        shares = [COMMON_SHARE / len(listed) if w in listed else 0.0 for w in every]
         own_counts = F.zip_with("_common", F.lit(shares), lambda c, q: F.when(q > 0, c).otherwise(0))
-        by_language.append(distance(own_counts, shares))
+        others = lambda c: n.cast("int") - F.aggregate(c, F.lit(0), lambda a, b: a + b)
+        by_language.append(
+            let(own_counts, lambda c: distance(F.concat(c, F.array(others(c))), [*shares, 1 - COMMON_SHARE]))
+        )
     failed = (n < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * n)
     measured = second.select(
         "*",
@@ -158,9 +165,8 @@ def judge(df: DataFrame, text: str = "text") -> DataFrame:
         F.when(n == 0, 1.0).otherwise(distance(classes, CLASS_SHARES)).alias("class_distance"),
         F.when(n == 0, 1.0).otherwise(F.least(*by_language)).alias("common_distance"),
     )
-    near = (F.col("class_distance") <= MAX_CLASS_DISTANCE) & (
-        (F.col("n_words") < MIN_WORDS_FOR_COMMON) | (F.col("common_distance") <= MAX_COMMON_DISTANCE)
-    )
+    limit = F.when(F.col("n_words") < LONG_TEXT, MAX_COMMON_DISTANCE_SHORT).otherwise(MAX_COMMON_DISTANCE)
+    near = (F.col("class_distance") <= MAX_CLASS_DISTANCE) & (F.col("common_distance") <= limit)
     return measured.withColumn("kept", ~F.col("base_failed") & near).select(*free_of(df, MEASURES), *MEASURES)
 
 
