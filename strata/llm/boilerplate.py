@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from strata.llm.batches import free_of
 from strata.session import work_folder
 
-#: Share of a host's pages beyond which a line is boilerplate.
-MAX_RATIO = 0.1
+#: Share of a host's pages beyond which a line is boilerplate.  It is low because sections of a large
+#: site have menus and notices of their own, each on a few percent of all pages.
+MAX_RATIO = 0.01
 #: Pages that must hold a line before its ratio means anything.
 MIN_PAGES = 5
 #: Largest table of boilerplate lines, in rows of 16 bytes and a host name, that is broadcast.
