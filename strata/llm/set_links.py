@@ -12,7 +12,8 @@ linked sets may differ, let w(x) = d(x) - t * size(x).  Then
 
 So links are looked for only among sets that share a difference from the centre, and a set is filed
 under as many of its differences as make sure of a meeting.  At most half of a group can share one,
-hence the new groups shrink until all are small.
+hence the new groups shrink until all are small.  From then on a set is passed on as its difference:
+two sets differ by as many elements as their differences from one centre do.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from strata.llm.similar_texts import groups_of, links_within
 
@@ -33,14 +35,20 @@ SMALL_ELEMENTS = 1_000_000
 BROADCAST_ROWS = 1_000_000
 
 
-def linked_pairs(owner: np.ndarray, elements: np.ndarray, sizes: np.ndarray, least: int, of: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of sets whose intersection is at least ``least / of`` of their union."""
+def linked_pairs(
+    held: np.ndarray, elements: np.ndarray, sizes: np.ndarray, least: int, of: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of sets whose intersection is at least ``least / of`` of their union.
+
+    ``held`` tells how many of the ``elements`` belong to each set, or to its difference from a
+    centre that all share; ``sizes`` are those of the whole sets.
+    """
     _, number, count = np.unique(elements, return_inverse=True, return_counts=True)
     # Elements of all sets count for every pair, those of one set for none.
     some = (count > 1) & (count < len(sizes))
     column = np.cumsum(some) - 1
-    held = some[number]
-    owner, place = owner[held], column[number[held]]
+    shared = some[number]
+    owner, place = np.repeat(np.arange(len(sizes)), held)[shared], column[number[shared]]
     order = np.argsort(place, kind="stable")
     owner, place = owner[order], place[order]
     common = np.full((len(sizes),) * 2, (count == len(sizes)).sum(), np.float32)
@@ -50,23 +58,23 @@ def linked_pairs(owner: np.ndarray, elements: np.ndarray, sizes: np.ndarray, lea
         part = np.zeros((len(sizes), min(width, int(some.sum()) - at)), np.float32)
         part[owner[low:high], place[low:high] - at] = 1
         common += part @ part.T
-    enough = (of + least) * common.astype(np.int64) >= least * (sizes[:, None] + sizes)
-    return np.nonzero(np.triu(enough, 1))
+    apart = held[:, None] + held - 2 * common.astype(np.int64)
+    return np.nonzero(np.triu((of + least) * apart <= (of - least) * (sizes[:, None] + sizes), 1))
 
 
 def small_group_links(sets: DataFrame, least: int, of: int) -> DataFrame:
     def search(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         found = [(np.empty(0, int),) * 2]
-        lists = table.column("_set")
+        lists, whole = table.column("_set"), table.column("_size").to_numpy()
         for start, end in groups_of(table):
             own = lists.slice(start, end - start).combine_chunks()
             own = own if isinstance(own, pa.Array) else own.chunk(0)
-            sizes = own.value_lengths().to_numpy().astype(np.int64)
-            a, b = linked_pairs(np.repeat(np.arange(end - start), sizes), own.flatten().to_numpy(), sizes, least, of)
+            held = own.value_lengths().to_numpy().astype(np.int64)
+            a, b = linked_pairs(held, own.flatten().to_numpy(), whole[start:end], least, of)
             found.append((a + start, b + start))
         return tuple(np.concatenate(side) for side in zip(*found))
 
-    return links_within(sets.select("_group", F.lit(0).alias("_tile"), "_id", "_set"), "_group", search)
+    return links_within(sets.select("_group", F.lit(0).alias("_tile"), "_id", "_size", "_set"), "_group", search)
 
 
 def bounded(df: DataFrame) -> DataFrame:
@@ -84,30 +92,30 @@ def split_large(sets: DataFrame, large: DataFrame, least: int, of: int) -> tuple
     elements = centres.agg(F.sum(F.size("_centre"))).first()[0] or 0
     centres = F.broadcast(centres) if elements <= BROADCAST_ROWS else centres
     centre = F.coalesce("_centre", F.array().cast("array<bigint>"))
-    apart = F.array_sort(F.concat(F.array_except("_set", centre), F.array_except(centre, "_set")))
+    apart = F.concat(F.array_except("_set", centre), F.array_except(centre, "_set"))
     both, differ = of + least, of - least
-    size, middle = F.size("_set").cast("long"), F.size(centre).cast("long")
-    placed = members.join(centres, "_group", "left").select(
-        "_group", "_id", apart.alias("_apart"), (F.size(apart) * both - size * differ).alias("_w"),
-        # The size, among those that a linked set can have, which is nearest to the centre's.
-        F.greatest(F.ceil(size * least / of), F.least(F.floor(size * of / least), middle)).alias("_like"), middle.alias("_middle"),
-    ).checkpoint()
+    placed = members.join(centres, "_group", "left").select("_group", "_id", "_size", apart.alias("_set"))
+    placed = placed.withColumn("_w", F.size("_set") * both - F.col("_size") * differ).checkpoint()
     hubs = bounded(placed.groupBy("_group").agg(F.min(F.struct("_w", "_id")).alias("_hub")))
-    placed = placed.join(hubs, "_group").withColumn("_far", F.col("_w") + F.col("_hub._w") > 0)
-    links = placed.where("not _far").select(F.col("_id").alias("a"), F.col("_hub._id").alias("b")).where("a != b")
+    known = placed.join(hubs, "_group").withColumn("_far", F.col("_w") + F.col("_hub._w") > 0)
+    links = known.where("not _far").select(F.col("_id").alias("a"), F.col("_hub._id").alias("b")).where("a != b")
 
-    least_w = F.abs(F.col("_like") - F.col("_middle")) * both - F.col("_like") * differ
+    # No linked set has a smaller w than the hub, nor than its greatest size allows.
+    least_w = F.greatest(F.col("_hub._w"), -differ * F.floor(F.col("_size") * of / least))
     shared = F.greatest(F.lit(1), F.ceil((F.col("_w") + least_w) / (2 * both)))
-    filed = placed.select(
-        "_group", "_id", "_far", F.explode(F.slice("_apart", 1, F.greatest(F.lit(0), F.size("_apart") - shared + 1).cast("int"))).alias("_e")
-    )
+    # Two sets with so many elements in common have one among those that are left without the
+    # ``shared - 1`` most frequent ones of each; the rest are in few sets, mostly in one.
+    listed = known.select("_group", "_id", "_far", shared.alias("_shared"), F.explode("_set").alias("_e"))
+    often = bounded(listed.groupBy("_group", "_e").agg(F.count(F.lit(1)).alias("_often")).where("_often > 1"))
+    down = Window.partitionBy("_group", "_id").orderBy(F.desc("_often"), F.desc("_e"))
+    filed = listed.join(often, ["_group", "_e"]).withColumn("_place", F.row_number().over(down)).where("_place >= _shared").checkpoint()
     met = filed.groupBy("_group", "_e").agg(
         F.count(F.lit(1)).alias("_docs"), F.max("_far").alias("_open"), F.bit_xor(F.xxhash64("_id")).alias("_who")
     )
     # Groups of the same sets are needed once.
     kept = bounded(met.where("_docs > 1 and _open").groupBy("_group", "_docs", "_who").agg(F.min("_e").alias("_e")))
-    deeper = filed.join(kept.select("_group", "_e"), ["_group", "_e"]).join(sets, ["_group", "_id"])
-    return links, deeper.select(F.xxhash64("_group", "_e").alias("_group"), "_id", "_set")
+    deeper = filed.join(kept.select("_group", "_e"), ["_group", "_e"]).join(placed, ["_group", "_id"])
+    return links, deeper.select(F.xxhash64("_group", "_e").alias("_group"), "_id", "_size", "_set")
 
 
 def links_in_groups(sets: DataFrame, least: int, of: int) -> DataFrame:
@@ -116,7 +124,7 @@ def links_in_groups(sets: DataFrame, least: int, of: int) -> DataFrame:
     ``sets`` has the columns ``_group``, ``_id`` (long) and ``_set`` (distinct longs, not empty).
     Returns rows (``a``, ``b``): not every link, but every two linked sets are connected by them.
     """
-    found = []
+    sets, found = sets.withColumn("_size", F.size("_set").cast("long")), []
     while True:
         sizes = sets.groupBy("_group").agg(F.count(F.lit(1)).alias("_docs"), F.sum(F.size("_set")).alias("_elements"))
         sizes = sizes.where("_docs > 1").checkpoint()
