@@ -63,12 +63,18 @@ def day_boundaries(start: str | Column, end: str | Column) -> Column:
 
 
 def completed(unit: str, start: str | Column, end: str | Column) -> Column:
-    """Whole ``unit``s elapsed from ``start`` to ``end``, truncated toward zero.
+    """Whole ``unit``s elapsed from ``start`` to ``end``.
 
     A month is complete only once the day and time of month are reached again, so 31 January to
-    29 February is 0 months.
+    29 February is 0 months, and 20 May back to 19 March is -3.  Years are twelve months, and all
+    units but months are truncated toward zero.
     """
-    return F.timestamp_diff(unit, _col(start), _col(end))
+    if unit not in ("MONTH", "YEAR"):
+        return F.timestamp_diff(unit, _col(start), _col(end))
+    within = "ddHHmmssSSSSSS"
+    short = F.date_format(_col(end), within) < F.date_format(_col(start), within)
+    months = (month_boundaries(start, end) - short.cast("int")).cast("long")
+    return months if unit == "MONTH" else F.call_function("div", months, F.lit(12))
 
 
 def week_from_sunday(c: str | Column) -> Column:

@@ -3,13 +3,17 @@
 Records that do not fit the sales schema are quarantined with their text and the reason; all others
 become sales lines.  A delivery adds its own lines to silver and gold and leaves those already
 there alone, so its cost grows with the delivery, not with the warehouse.
+
+What is applied is known from a ledger of the warehouse itself: the number of records of each
+delivery date.  A date that has more records than that is due, and only records whose ids are new
+are taken from it.  So a delivery counts once, however its files are named, moved or written anew.
 """
 
 from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans import gold, reports, silver, warehouse
@@ -19,6 +23,7 @@ from strata.streaming.jobs import SALES_COLUMNS, run_to_end
 
 SALES, DELIVERIES = "crm_sales_details", "crm_sales_deliveries"
 REJECTED = ["record_id", "delivery_date", "record", "reason"]
+LEDGER = "delivery_date DATE, rows_read BIGINT, rows_loaded BIGINT, rows_rejected BIGINT"
 #: Part files that the stream takes in one batch.
 FILES_PER_BATCH = 4
 
@@ -29,74 +34,159 @@ def rejected_records(deliveries: DataFrame) -> DataFrame:
 
 def cleansed_lines(deliveries: DataFrame) -> DataFrame:
     """The records that fit, as silver sales lines with their record number and delivery date."""
-    lines = parse_records(deliveries, SALES).where(F.col("reason").isNull())
+    return as_silver(parse_records(deliveries, SALES).where(F.col("reason").isNull()))
+
+
+def as_silver(lines: DataFrame) -> DataFrame:
     return lines.withColumns(silver.cleansed(SALES)).select("record_id", "delivery_date", *SALES_COLUMNS)
 
 
+def write_records(deliveries: DataFrame, table: str) -> tuple[str, dict[str, int]]:
+    """Writes all records, typed, as the next version of ``table``, with the rejects set apart.
+
+    Returns the version and its counts.  Records are counted as they are read, and again, loaded and
+    rejected, as they are written; the job fails when the two do not agree.
+    """
+    source = Observation()
+    parsed = parse_records(deliveries.observe(source, F.count(F.lit(1)).alias("read")), SALES)
+    rejected = F.col("reason").isNotNull()
+    path, seen = tables.publish_observed(
+        parsed.withColumn(warehouse.QUARANTINE, rejected), table,
+        {"loaded": F.count_if(~rejected), "rejected": F.count_if(rejected)}, [warehouse.QUARANTINE],
+    )
+    counts = {"read": int(source.get["read"]), **seen}
+    if counts["read"] != counts["loaded"] + counts["rejected"]:
+        raise RuntimeError(f"records read, loaded and rejected do not add up: {counts}")
+    return path, counts
+
+
+def written_records(spark: SparkSession, path: str, rejected: bool) -> DataFrame:
+    """The loaded or the rejected records of a version that :func:`write_records` made."""
+    schema = feeds.schema_of(DELIVERIES).add("reason", "string")
+    for field in feeds.schema_of(SALES):
+        schema = schema.add(field)
+    return tables.read_partition(spark, path, warehouse.QUARANTINE, rejected, schema)
+
+
 def sales_delivery_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Splits all delivered records into a typed sales table and rejects; returns the rejects."""
-    work = posixpath.join(warehouse.dataset_folder(spark, folder), "deliveries")
-    parsed = parse_records(feeds.read_table(spark, folder, DELIVERIES), SALES)
-    flagged = parsed.withColumn(warehouse.QUARANTINE, F.col("reason").isNotNull())
-    path, _ = tables.publish(flagged, posixpath.join(work, "records"), [warehouse.QUARANTINE])
-    return tables.read_partition(spark, path, warehouse.QUARANTINE, True, parsed.schema).select(*REJECTED)
+    table = posixpath.join(warehouse.dataset_folder(spark, folder), "deliveries", "records")
+    path, _ = write_records(feeds.read_table(spark, folder, DELIVERIES), table)
+    return written_records(spark, path, True).select(*REJECTED)
 
 
-def _inputs_folder(spark: SparkSession, folder: str, purpose: str, names: tuple[str, ...]) -> str:
-    """Work folder for the present content of some tables; changed tables get a new one."""
-    stamps = [tables.content_stamp(feeds.read_table(spark, folder, name))[:8] for name in names]
-    return posixpath.join(warehouse.dataset_folder(spark, folder), purpose, "-".join(stamps))
+def not_yet_in(deliveries: DataFrame, present: DataFrame) -> DataFrame | None:
+    """The records of ``deliveries`` that ``present`` lacks, or None when there are none.
+
+    ``present`` has ``record_id`` and ``delivery_date``.  Dates are compared by their number of
+    records first, so a date that is complete is neither read nor joined.
+    """
+    def counted(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(F.col("delivery_date").alias("day")).agg(F.count(F.lit(1)).alias(name))
+
+    both = counted(deliveries, "given").join(counted(present, "held"), "day", "left")
+    # One row for each day of deliveries, so the list stays short.
+    due = both.where("given > coalesce(held, 0)").orderBy("day").collect()
+    if not due:
+        return None
+    new = deliveries.where(F.col("delivery_date").isin([row["day"] for row in due]))
+    begun = [row["day"] for row in due if row["held"]]
+    if begun:
+        known = present.where(F.col("delivery_date").isin(begun)).select("record_id")
+        new = new.join(known, "record_id", "left_anti").select(*deliveries.columns)
+    return new
+
+
+def land_new(spark: SparkSession, deliveries: DataFrame, landing: str) -> None:
+    """Appends the records that ``landing`` lacks, as new files in a folder for each delivery date."""
+    present = tables.read_or_empty(spark, landing, deliveries.schema)
+    new = not_yet_in(deliveries, present)
+    if new is not None:
+        new.write.mode("append").partitionBy("delivery_date").parquet(landing)
 
 
 def sales_delivery_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleanses delivered records as a stream over files laid out by delivery date.
+    """Cleanses delivered records as a stream over a landing table that grows by delivery.
 
-    Lines and rejects have a sink and a checkpoint each, so a restart goes on where it stopped.
+    Lines and rejects have a sink and a lasting checkpoint each.  A restart goes on where it stopped,
+    and a later run reads only the files of deliveries that came since.
     """
-    work = _inputs_folder(spark, folder, "delivery-stream", (DELIVERIES,))
+    work = posixpath.join(warehouse.dataset_folder(spark, folder), "delivery-stream")
     landing = posixpath.join(work, "landing")
-    if tables.current_version(spark, landing) is None:
-        tables.publish(feeds.read_table(spark, folder, DELIVERIES), landing, ["delivery_date"])
+    land_new(spark, feeds.read_table(spark, folder, DELIVERIES), landing)
     arriving = (
-        spark.readStream.schema(feeds.schema_of(DELIVERIES))
-        .option("maxFilesPerTrigger", FILES_PER_BATCH)
-        .parquet(tables.current_version(spark, landing))
+        spark.readStream.schema(feeds.schema_of(DELIVERIES)).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(landing)
     )
     for name, rows in (("sales", cleansed_lines(arriving)), ("rejects", rejected_records(arriving))):
         run_to_end(rows, posixpath.join(work, name), posixpath.join(work, "_checkpoints", name))
     return spark.read.parquet(posixpath.join(work, "sales"))
 
 
-def apply_delivery(spark: SparkSession, delivery: DataFrame, work: str, day: str) -> None:
-    """Adds one delivery to the warehouse in ``work``, unless it is already there.
+def applied_batches(spark: SparkSession, work: str) -> list[str]:
+    """Folders of the batches of deliveries that are in the warehouse, oldest first.
 
-    The fact lines are written last, so a finished version of them marks the delivery as applied.
+    The ledger of a batch is written last, so a batch without one was stopped and does not count.
     """
-    def part(layer: str) -> str:
-        return posixpath.join(work, "deliveries", layer, day)
+    batches = posixpath.join(work, "deliveries")
+    return [b for b in tables.folders(spark, batches) if tables.current_version(spark, posixpath.join(b, "ledger"))]
 
-    if tables.current_version(spark, part("sales_fact")) is not None:
-        return
-    tables.publish(rejected_records(delivery), part("rejects"))
-    path, _ = tables.publish(cleansed_lines(delivery), part("silver_sales"))
-    star = warehouse.written_star(spark, work)
-    fact = gold.sales_fact_from(spark.read.parquet(path), star.dim_customers, star.dim_products)
-    tables.publish(fact, part("sales_fact"))
 
+def read_batches(spark: SparkSession, work: str, name: str) -> list[DataFrame]:
+    return [tables.read_current(spark, posixpath.join(b, name)) for b in applied_batches(spark, work)]
 
-def warehouse_delivery_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Loads the six feeds, applies each delivery once, and returns the refreshed customer report."""
-    work = _inputs_folder(spark, folder, "refresh", (*feeds.FEEDS, DELIVERIES))
+
+def delivery_ledger(spark: SparkSession, work: str) -> DataFrame:
+    """Records read, loaded and rejected by delivery date and batch."""
+    ledger = spark.createDataFrame([], LEDGER)
+    for batch in read_batches(spark, work, "ledger"):
+        ledger = ledger.unionByName(batch)
+    return ledger
+
+
+def apply_deliveries(spark: SparkSession, deliveries: DataFrame, work: str) -> str | None:
+    """Adds all deliveries that the warehouse in ``work`` lacks, as one batch; returns its folder.
+
+    Only their own records are read and written: typed records and rejects, silver lines, and fact
+    lines with the keys of the written dimensions.
+    """
+    present = spark.createDataFrame([], "record_id BIGINT, delivery_date DATE")
+    for records in read_batches(spark, work, "records"):
+        present = present.unionByName(records.select("record_id", "delivery_date"))
+    new = not_yet_in(deliveries, present)
+    if new is None:
+        return None
+    batch = tables.new_version_path(posixpath.join(work, "deliveries"))
+    path, _ = write_records(new, posixpath.join(batch, "records"))
+    lines, _ = tables.publish(as_silver(written_records(spark, path, False)), posixpath.join(batch, "silver_sales"))
+    dims = warehouse.written_star(spark, work)
+    fact = gold.sales_fact_from(spark.read.parquet(lines), dims.dim_customers, dims.dim_products)
+    tables.publish(fact, posixpath.join(batch, "sales_fact"))
+    rejected = F.col(warehouse.QUARANTINE)
+    counts = spark.read.parquet(path).groupBy("delivery_date").agg(
+        F.count(F.lit(1)).alias("rows_read"), F.count_if(~rejected).alias("rows_loaded"), F.count_if(rejected).alias("rows_rejected")
+    )
+    tables.publish(counts, posixpath.join(batch, "ledger"))
+    return batch
+
+
+def refreshed_warehouse(spark: SparkSession, folder: str) -> str:
+    """Loads the six feeds, unless they were loaded as they are now, and adds all new deliveries."""
+    stamps = [tables.content_stamp(feeds.read_table(spark, folder, name))[:8] for name in feeds.FEEDS]
+    work = posixpath.join(warehouse.dataset_folder(spark, folder), "refresh", "-".join(stamps))
     if tables.current_version(spark, posixpath.join(work, "gold", "sales_fact")) is None:
         audit = warehouse.Audit(spark, work)
         warehouse.load_bronze(spark, folder, work, audit)
         warehouse.load_silver(spark, work, audit)
         warehouse.build_gold(spark, work, audit)
-    deliveries = feeds.read_table(spark, folder, DELIVERIES)
+    apply_deliveries(spark, feeds.read_table(spark, folder, DELIVERIES), work)
+    return work
+
+
+def warehouse_delivery_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Brings the warehouse up to date with all deliveries and returns the refreshed customer report."""
+    work = refreshed_warehouse(spark, folder)
     star = warehouse.written_star(spark, work)
     fact = star.sales_fact
-    for row in deliveries.select("delivery_date").distinct().orderBy("delivery_date").collect():
-        day = row["delivery_date"]
-        apply_delivery(spark, deliveries.where(F.col("delivery_date") == day), work, str(day))
-        fact = fact.unionByName(tables.read_current(spark, posixpath.join(work, "deliveries", "sales_fact", str(day))))
+    for added in read_batches(spark, work, "sales_fact"):
+        fact = fact.unionByName(added)
     return reports.customer_report(gold.Star(star.dim_customers, star.dim_products, fact))

@@ -59,6 +59,20 @@ def current_version(spark: SparkSession, table: str) -> str | None:
     return posixpath.join(table, max(finished)) if finished else None
 
 
+def folders(spark: SparkSession, parent: str) -> list[str]:
+    """Paths of the folders in ``parent`` in the order of their names; none if it does not exist."""
+    fs, root, _ = _fs(spark, parent)
+    found = fs.listStatus(root) if fs.exists(root) else []
+    return [posixpath.join(parent, name) for name in sorted(s.getPath().getName() for s in found if s.isDirectory())]
+
+
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet files below ``path``; no rows if there are none yet."""
+    if not folders(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_current(spark: SparkSession, table: str) -> DataFrame:
     path = current_version(spark, table)
     if path is None:

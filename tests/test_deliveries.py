@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import shutil
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import deliveries, gold, reports, silver
-from strata.sources.feeds import read_bronze, read_table
+from strata.sources.feeds import FEEDS, read_bronze, read_table
 from strata.sources.records import parse_records
 
 LONG = "x" * 51
@@ -48,8 +50,7 @@ def test_stream_and_rejects_share_out_all_records(spark, sf0001):
 
 
 def test_refresh_equals_a_full_load_and_applies_deliveries_once(spark, sf0001, scratch):
-    names = ("crm_sales_details", "crm_cust_info", "crm_prd_info", "erp_cust_az12", "erp_loc_101", "erp_px_cat_g1v2")
-    for name in names:
+    for name in FEEDS:
         shutil.copy(f"{sf0001}/{name}.parquet", scratch)
     first, last = dt.date(2024, 12, 22), dt.date(2024, 12, 31)
     arrived = read_table(spark, sf0001, "crm_sales_deliveries").where(F.col("delivery_date").isin(first, last))
@@ -63,3 +64,67 @@ def test_refresh_equals_a_full_load_and_applies_deliveries_once(spark, sf0001, s
     expected = sorted(reports.customer_report(gold.Star(star.dim_customers, star.dim_products, fact)).collect(), key=repr)
     for _ in range(2):
         assert sorted(deliveries.warehouse_delivery_refresh(spark, scratch).collect(), key=repr) == expected
+
+
+def written_files(folder: str) -> set[str]:
+    return {str(p.relative_to(folder)) for p in Path(folder).rglob("*.parquet")}
+
+
+def test_a_new_delivery_adds_only_its_own_lines(spark, sf0001, scratch):
+    for name in FEEDS:
+        shutil.copy(f"{sf0001}/{name}.parquet", scratch)
+    every = read_table(spark, sf0001, "crm_sales_deliveries")
+    days = [r[0] for r in every.select("delivery_date").distinct().orderBy("delivery_date").collect()]
+    table = f"{scratch}/crm_sales_deliveries.parquet"
+    part = F.col("record_id") % 2 == 0
+    every.where(F.col("delivery_date") == days[0]).unionByName(every.where((F.col("delivery_date") == days[1]) & part)).write.parquet(table)
+    work = deliveries.refreshed_warehouse(spark, scratch)
+    before, stream = written_files(work), deliveries.sales_delivery_stream(spark, scratch).count()
+    assert deliveries.refreshed_warehouse(spark, scratch) == work and written_files(work) == before
+
+    # The second day goes on, and a third one comes.
+    later = every.where((F.col("delivery_date") == days[1]) & ~part).unionByName(every.where(F.col("delivery_date") == days[2]))
+    later.write.mode("append").parquet(table)
+    assert deliveries.refreshed_warehouse(spark, scratch) == work
+    added = written_files(work) - before
+    assert {name.split("/")[0] for name in added} == {"deliveries"} and len({name.split("/")[1] for name in added}) == 1
+    ledger = deliveries.delivery_ledger(spark, work)
+    assert ledger.where("rows_read != rows_loaded + rows_rejected").isEmpty()
+    sizes = {(r.delivery_date, r.rows_read) for r in ledger.collect()}
+    halves = every.where(F.col("delivery_date") == days[1]).groupBy(part).count().collect()
+    whole = {(d, every.where(F.col("delivery_date") == d).count()) for d in (days[0], days[2])}
+    assert sizes == whole | {(days[1], r["count"]) for r in halves}
+    assert sum(df.count() for df in deliveries.read_batches(spark, work, "records")) == read_table(spark, scratch, "crm_sales_deliveries").count()
+
+    fitting = parse_records(later, "crm_sales_details").where("reason is null").count()
+    folder = Path(deliveries.warehouse.dataset_folder(spark, scratch)) / "delivery-stream"
+    landed = written_files(str(folder / "landing"))
+    assert deliveries.sales_delivery_stream(spark, scratch).count() == stream + fitting
+    assert landed < written_files(str(folder / "landing"))
+
+
+def test_a_stopped_batch_is_applied_again(spark, sf0001, scratch, monkeypatch):
+    for name in (*FEEDS, "crm_sales_deliveries"):
+        shutil.copy(f"{sf0001}/{name}.parquet", scratch)
+
+    def stop(*_):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(deliveries.gold, "sales_fact_from", stop)
+        patch.setattr(deliveries.warehouse, "build_gold", lambda *_: None)
+        patch.setattr(deliveries.warehouse, "written_star", lambda *_: gold.Star(None, None, None))
+        with pytest.raises(OSError):
+            deliveries.refreshed_warehouse(spark, scratch)
+    work = deliveries.refreshed_warehouse(spark, scratch)
+    assert len(deliveries.applied_batches(spark, work)) == 1
+    assert len(list((Path(work) / "deliveries").iterdir())) == 2
+
+
+def test_lost_records_stop_the_load(spark, scratch, monkeypatch):
+    rows = spark.createDataFrame([(1, dt.date(2024, 1, 1), r) for r in RECORDS], "record_id long, delivery_date date, record string")
+    _, counts = deliveries.write_records(rows, f"{scratch}/whole")
+    assert counts == {"read": 14, "loaded": 3, "rejected": 11}
+    monkeypatch.setattr(deliveries, "parse_records", lambda df, feed: parse_records(df, feed).where("reason is null"))
+    with pytest.raises(RuntimeError, match="do not add up"):
+        deliveries.write_records(rows, f"{scratch}/lost")
