@@ -3,43 +3,36 @@
 A window with no partition key runs in a single task, and a window partitioned by a hot key runs
 that key in a single task.  The operators here avoid both:
 
-1. The rows are cut into *range buckets* of the full sort key (group columns first, then the
-   order columns).  The bucket boundaries are fixed once, as literals, from a bounded sample, so
-   every later pass sees the same buckets.  A hot group is split by its order columns across many
-   buckets.
-2. The window runs per ``(bucket, group)``, in parallel.
-3. Only a group that straddles a boundary needs totals from neighbouring buckets.  At most one
-   group straddles each boundary, and those groups are known to the Spark driver from the boundary
-   tuples, so the correction table holds at most a few rows per bucket.  Its size is bounded by
-   the bucket count, which is why it is broadcast.
+1. Spark deals the rows by range of the full sort key (group columns first, then the order columns)
+   and sorts each partition.  The rows are stored with their partition and place, so every later
+   pass sees the same ones.  A hot group is split by its order columns over many partitions.
+2. Without groups, a row's position is its place plus the rows of the partitions before.  Otherwise
+   a window runs per partition and group, in parallel.
+3. Only the first and the last group of a partition can go on in another one.  Their totals, at most
+   two rows for each partition, are added up over the partitions and broadcast.
 
 Row numbers, running and remaining sums, previous/next values, ranks, NTILE and cumulative
-distribution all follow.  With a single bucket (small inputs) no sampling happens and the plan is
-one ordinary window.
+distribution all follow.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 from pyspark.sql.window import Window as W
 
-BUCKET = "_rb_bucket"
+from strata.session import stored
 
-#: Rows per range bucket.  One bucket is one window task, so this bounds a task's sort.
-ROWS_PER_BUCKET = 2_000_000
-#: Upper bound on the bucket count; the broadcast correction table has at most ~2x this many rows.
-MAX_BUCKETS = 4096
-#: Sample rows drawn per bucket when choosing boundaries.
-SAMPLE_PER_BUCKET = 40
+#: Place of a row: its partition in the upper bits, its number within in the lower 33.
+PLACE = "_place"
+PART = "_part"
+
+#: Partitions to deal rows over; None leaves the number to Spark, which fits it to the data.
+PARTITIONS: int | None = None
 #: Largest per-value rank table (distinct values) that ``value_ranks`` broadcasts.
 BROADCAST_VALUES = 1_000_000
 
@@ -75,194 +68,63 @@ def _as_keys(keys: Sequence[Key | str]) -> list[Key]:
     return [k if isinstance(k, Key) else Key(k) for k in keys]
 
 
-def _literal(value, dtype: DataType) -> Column:
-    if value is None:
-        return F.lit(None).cast(dtype)
-    if isinstance(value, dt.datetime):
-        return F.lit(value.isoformat(sep=" ")).cast(dtype)
-    if isinstance(value, (dt.date, decimal.Decimal)):
-        return F.lit(str(value)).cast(dtype)
-    return F.lit(value).cast(dtype)
-
-
-def _sql_literal(value, dtype: DataType) -> str:
-    """A typed SQL literal for one boundary value."""
-    type_sql = dtype.simpleString()
-    if value is None:
-        return f"CAST(NULL AS {type_sql})"
-    if isinstance(value, str):
-        escaped = value.replace("\\", "\\\\").replace("'", "\\'")
-        return f"CAST('{escaped}' AS {type_sql})"
-    if isinstance(value, dt.datetime):
-        return f"CAST('{value.isoformat(sep=' ')}' AS {type_sql})"
-    if isinstance(value, (dt.date, decimal.Decimal)):
-        return f"CAST('{value}' AS {type_sql})"
-    if isinstance(value, float):
-        return f"CAST('{value!r}' AS {type_sql})"
-    if isinstance(value, bool):
-        return f"CAST({str(value).lower()} AS {type_sql})"
-    return f"CAST({int(value)} AS {type_sql})"
-
-
-def _strictly_after(key: Key, value, dtype: DataType) -> Column:
-    c = F.col(key.name)
-    if value is None:
-        return c.isNotNull() if key.nulls_go_first else F.lit(False)
-    lit = _literal(value, dtype)
-    cmp = F.coalesce(c > lit if key.ascending else c < lit, F.lit(False))
-    return cmp if key.nulls_go_first else (c.isNull() | cmp)
-
-
-def _row_after(keys: list[Key], types: list[DataType], bound: tuple) -> Column:
-    """True when the row sorts strictly after the boundary tuple (lexicographic)."""
-    acc: Column = F.lit(False)
-    for key, dtype, value in reversed(list(zip(keys, types, bound))):
-        acc = _strictly_after(key, value, dtype) | (
-            F.col(key.name).eqNullSafe(_literal(value, dtype)) & acc
-        )
-    return acc
-
-
-def _bucket_expr(keys: list[Key], types: list[DataType], bounds: list[tuple]) -> Column:
-    """Number of boundaries the row sorts strictly after, found by binary search."""
-
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_row_after(keys, types, bounds[mid]), build(mid + 1, hi)).otherwise(
-            build(lo, mid)
-        )
-
-    return build(0, len(bounds))
-
+@dataclass
+class Dealt:
+    """Rows dealt by range and sorted, and the number of rows in each partition that has any."""
 
-#: Boundary counts up to this use a literal comparison tree; more use an array binary search.
-TREE_BOUNDS = 63
+    frame: DataFrame
+    sizes: dict[int, int]
 
+    @property
+    def rows(self) -> int:
+        return sum(self.sizes.values())
 
-def _after_value(key: Key, bound: Column) -> Column:
-    """Row sorts strictly after a boundary value held in a column (which may be NULL)."""
-    c = F.col(key.name)
-    cmp = F.coalesce(c > bound if key.ascending else c < bound, F.lit(False))
-    if key.nulls_go_first:
-        return F.when(bound.isNull(), c.isNotNull()).otherwise(cmp)
-    return F.when(bound.isNull(), F.lit(False)).otherwise(c.isNull() | cmp)
 
+def deal(df: DataFrame, keys: Sequence[Key], partitions: int | None = None) -> Dealt:
+    """Stores the rows in the order of ``keys`` with ``PLACE`` and ``PART``; equal keys share a partition."""
+    order = [k.sort_col() for k in keys]
+    count = partitions or PARTITIONS
+    ranged = df.repartitionByRange(count, *order) if count else df.repartitionByRange(*order)
+    placed = ranged.sortWithinPartitions(*order).withColumn(PLACE, F.monotonically_increasing_id())
+    frame = stored(placed.withColumn(PART, F.shiftright(PLACE, 33).cast("int")))
+    # One row for each partition.
+    return Dealt(frame, {r[PART]: r["count"] for r in frame.groupBy(PART).count().collect()})
 
-def _with_bucket_search(df: DataFrame, keys: list[Key], types: list[DataType], bounds: list[tuple]) -> DataFrame:
-    """Adds ``BUCKET`` by binary search over a literal array of boundary structs.
 
-    The array literal appears once in the plan: it is bound to a lambda variable by ``transform``
-    over a one-element array, and an ``aggregate`` over ``sequence(1, depth)`` carries (lo, hi)
-    through the search.  The expression stays small however many boundaries there are, and each
-    row makes log2(boundaries) comparisons.
-    """
-    n = len(bounds)
-    # One SQL literal for the whole array: a single parse instead of a call per value.
-    structs = ", ".join(
-        "named_struct(" + ", ".join(f"'k{i}', {_sql_literal(v, t)}" for i, (v, t) in enumerate(zip(b, types))) + ")"
-        for b in bounds
-    )
-    arr = F.expr(f"array({structs})")
-    depth = math.ceil(math.log2(n + 1))
-
-    def search(boundaries: Column) -> Column:
-        def step(acc: Column, _: Column) -> Column:
-            lo, hi = acc["lo"], acc["hi"]
-            # While the range is open, mid < hi <= n; clamping only guards closed ranges.
-            mid = F.least(((lo + hi) / 2).cast("int"), F.lit(n - 1))
-            bound = F.element_at(boundaries, mid + 1)
-            after: Column = F.lit(False)
-            for i, key in reversed(list(enumerate(keys))):
-                value = bound.getField(f"k{i}")
-                after = _after_value(key, value) | (F.col(key.name).eqNullSafe(value) & after)
-            open_range = lo < hi
-            return F.struct(
-                F.when(open_range & after, mid + 1).otherwise(lo).alias("lo"),
-                F.when(open_range & ~after, mid).otherwise(hi).alias("hi"),
-            )
-
-        start = F.struct(F.lit(0).alias("lo"), F.lit(n).alias("hi"))
-        return F.aggregate(F.sequence(F.lit(1), F.lit(depth)), start, step, lambda acc: acc["lo"])
-
-    found = F.element_at(F.transform(F.array(arr), search), 1)
-    return df.withColumn(BUCKET, found.cast("int"))
+def _same(left: DataFrame, right: DataFrame, group: Sequence[str]) -> Column:
+    """Rows of one partition and group; the columns of ``right`` start with ``_o``."""
+    tests = [left[PART] == right["_o_part"]] + [left[g].eqNullSafe(right[f"_o_{g}"]) for g in group]
+    return reduce(lambda a, b: a & b, tests)
 
 
-@dataclass
-class Buckets:
-    frame: DataFrame
-    rows: int
-    bounds: list[tuple]
+def _joined(df: DataFrame, table: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Adds the columns of a small table with a row for some partitions and groups."""
+    named = table.withColumnsRenamed({PART: "_o_part"} | {g: f"_o_{g}" for g in group})
+    return df.join(F.broadcast(named), _same(df, named, group), "left").drop("_o_part", *[f"_o_{g}" for g in group])
 
 
-def range_buckets(
-    df: DataFrame,
-    keys: Sequence[Key],
-    rows_per_bucket: int | None = None,
-    max_buckets: int | None = None,
-    seed: int = 7,
-) -> Buckets:
-    """Adds ``BUCKET``: the row's range bucket under ``keys``; equal keys share a bucket.
-
-    ``rows_per_bucket`` and ``max_buckets`` default to the module settings at call time.
-    """
-    keys = list(keys)
-    rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
-    max_buckets = max_buckets or MAX_BUCKETS
-    n = df.count()
-    wanted = min(max_buckets, max(1, math.ceil(n / max(1, rows_per_bucket))))
-    bounds: list[tuple] = []
-    if wanted > 1:
-        target = wanted * SAMPLE_PER_BUCKET
-        fraction = min(1.0, target / n)
-        sample = (
-            df.select(*[k.name for k in keys])
-            .sample(withReplacement=False, fraction=fraction, seed=seed)
-            .orderBy(*[k.sort_col() for k in keys])
-            .collect()
-        )
-        m = len(sample)
-        for i in range(1, wanted):
-            b = tuple(sample[(i * m) // wanted]) if m else None
-            if b is not None and (not bounds or bounds[-1] != b):
-                bounds.append(b)
-    types = [df.schema[k.name].dataType for k in keys]
-    if len(bounds) > TREE_BOUNDS:
-        return Buckets(_with_bucket_search(df, keys, types, bounds), n, bounds)
-    bucket = _bucket_expr(keys, types, bounds) if bounds else F.lit(0)
-    return Buckets(df.withColumn(BUCKET, bucket.cast("int")), n, bounds)
-
-
-def _balanced_or(tests: list[Column]) -> Column:
-    """OR of many conditions as a balanced tree, so the expression depth is logarithmic."""
-    while len(tests) > 1:
-        tests = [a | b for a, b in zip(tests[::2], tests[1::2])] + ([tests[-1]] if len(tests) % 2 else [])
-    return tests[0]
-
-
-def _straddlers(df: DataFrame, group: list[str], bounds: list[tuple]) -> Column:
-    """Rows of groups that may span several buckets: the groups of the boundary tuples."""
+def _going_on(df: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The rows of groups that may go on in another partition: the first and last of each."""
     if not group:
-        return F.lit(True)
-    seen = sorted({b[: len(group)] for b in bounds}, key=repr)
-    if not seen:
-        return F.lit(False)
-    types = [df.schema[g].dataType for g in group]
-    if len(group) == 1:
-        c, t = F.col(group[0]), types[0]
-        values = [v[0] for v in seen if v[0] is not None]
-        test = c.isin([_literal(v, t) for v in values]) if values else F.lit(False)
-        return (test | c.isNull()) if any(v[0] is None for v in seen) else test
-    tests = [
-        reduce(
-            lambda a, b: a & b,
-            [F.col(g).eqNullSafe(_literal(v, t)) for g, v, t in zip(group, values, types)],
-        )
-        for values in seen
-    ]
-    return _balanced_or(tests)
+        return df
+    whole = F.struct(*group)
+    ends = df.groupBy(PART).agg(F.array_distinct(F.array(F.min(whole), F.max(whole))).alias("_ends"))
+    ends = ends.select(F.col(PART).alias("_o_part"), F.explode("_ends").alias("_end"))
+    ends = ends.select("_o_part", *[F.col("_end")[g].alias(f"_o_{g}") for g in group])
+    return df.join(F.broadcast(ends), _same(df, ends, group), "left_semi")
+
+
+def _positions(dealt: Dealt) -> DataFrame:
+    """Adds ``_pos``, the position among all rows."""
+    before, starts = 0, []
+    for part, size in sorted(dealt.sizes.items()):
+        starts.append((part, before))
+        before += size
+    within = F.col(PLACE).bitwiseAND(2**33 - 1) + 1
+    if len(starts) < 2:
+        return dealt.frame.withColumn("_pos", within)
+    table = dealt.frame.sparkSession.createDataFrame(starts, f"{PART} int, _before bigint")
+    return _joined(dealt.frame, table, []).withColumn("_pos", within + F.col("_before")).drop("_before")
 
 
 def _scan(
@@ -270,106 +132,56 @@ def _scan(
     group: Sequence[str],
     order: Sequence[Key | str],
     sums: Mapping[str, Column] | None = None,
-    rows_per_bucket: int | None = None,
-    max_buckets: int | None = None,
-) -> tuple[DataFrame, Buckets]:
+    partitions: int | None = None,
+) -> tuple[DataFrame, int]:
     """One ordered pass over ``group`` partitions: positions and running / remaining sums.
 
     Adds ``_pos`` (1-based position in the group) and, for every name in ``sums``,
     ``_cum_<name>`` (sum from the first row through this row) and ``_rem_<name>`` (sum from this
-    row through the last).  NULL values add nothing; a sum over only NULLs is NULL.
+    row through the last).  NULL values add nothing; a sum over only NULLs is NULL.  Also returns
+    the number of rows.
     """
-    group = list(group)
-    order = _as_keys(order)
-    sums = dict(sums or {})
-    base = df
-    for name, expr in sums.items():
-        base = base.withColumn(f"_v_{name}", expr)
-    buckets = range_buckets(
-        base, [Key(g) for g in group] + order, rows_per_bucket, max_buckets
-    )
-    b = buckets.frame
-    part = [BUCKET, *group]
-    running = W.partitionBy(*part).orderBy(*[k.sort_col() for k in order]).rowsBetween(
-        W.unboundedPreceding, W.currentRow
-    )
-    whole = W.partitionBy(*part)
-    b = b.withColumn("_lpos", F.row_number().over(W.partitionBy(*part).orderBy(*[k.sort_col() for k in order])))
-    for name in sums:
-        v = F.col(f"_v_{name}")
-        b = (
-            b.withColumn(f"_lcs_{name}", F.sum(v).over(running))
-            .withColumn(f"_lcc_{name}", F.count(v).over(running))
-            .withColumn(f"_lts_{name}", F.sum(v).over(whole))
-            .withColumn(f"_ltc_{name}", F.count(v).over(whole))
-        )
-
-    if buckets.bounds:
-        # Totals of straddling groups per bucket: at most a few rows per bucket.
-        aggs = [F.count(F.lit(1)).alias("_bn")]
-        for name in sums:
-            aggs += [
-                F.sum(f"_v_{name}").alias(f"_bs_{name}"),
-                F.count(f"_v_{name}").alias(f"_bc_{name}"),
-            ]
-        per_bucket = (
-            buckets.frame.where(_straddlers(buckets.frame, group, buckets.bounds))
-            .groupBy(BUCKET, *group)
-            .agg(*aggs)
-        )
-        before = W.partitionBy(*group).orderBy(BUCKET).rowsBetween(W.unboundedPreceding, -1)
-        after = W.partitionBy(*group).orderBy(BUCKET).rowsBetween(1, W.unboundedFollowing)
-        cols = [F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_off_n")]
-        for name in sums:
-            cols += [
-                F.sum(f"_bs_{name}").over(before).alias(f"_pre_s_{name}"),
-                F.coalesce(F.sum(f"_bc_{name}").over(before), F.lit(0)).alias(f"_pre_c_{name}"),
-                F.sum(f"_bs_{name}").over(after).alias(f"_suf_s_{name}"),
-                F.coalesce(F.sum(f"_bc_{name}").over(after), F.lit(0)).alias(f"_suf_c_{name}"),
-            ]
-        renamed = [F.col(g).alias(f"_g_{g}") for g in group]
-        offsets = per_bucket.select(F.col(BUCKET).alias("_ob"), *renamed, *cols)
-        cond = [b[BUCKET] == offsets["_ob"]] + [
-            b[g].eqNullSafe(offsets[f"_g_{g}"]) for g in group
-        ]
-        b = b.join(F.broadcast(offsets), reduce(lambda x, y: x & y, cond), "left").drop(
-            "_ob", *[f"_g_{g}" for g in group]
-        )
-    else:
-        b = b.withColumn("_off_n", F.lit(0))
+    group, sums = list(group), dict(sums or {})
+    base = df.withColumns({f"_v_{name}": value for name, value in sums.items()})
+    dealt = deal(base, [Key(g) for g in group] + _as_keys(order), partitions)
+    if not group and not sums:
+        return _positions(dealt).drop(PLACE, PART), dealt.rows
+    whole = W.partitionBy(PART, *group)
+    running = whole.orderBy(PLACE).rowsBetween(W.unboundedPreceding, W.currentRow)
+    values = {name: F.col(f"_v_{name}") for name in sums}
+    local = {"_lpos": F.row_number().over(whole.orderBy(PLACE))}
+    for name, v in values.items():
+        local |= {
+            f"_lcs_{name}": F.sum(v).over(running), f"_lcc_{name}": F.count(v).over(running),
+            f"_lts_{name}": F.sum(v).over(whole), f"_ltc_{name}": F.count(v).over(whole),
+        }
+    out = dealt.frame.withColumns(local)
+
+    several = len(dealt.sizes) > 1
+    if several:
+        totals = [F.count(F.lit(1)).alias("_n")]
+        for name, v in values.items():
+            totals += [F.sum(v).alias(f"_s_{name}"), F.count(v).alias(f"_c_{name}")]
+        parts = _going_on(dealt.frame, group).groupBy(PART, *group).agg(*totals)
+        by_part = W.partitionBy(*group).orderBy(PART)
+        before, after = by_part.rowsBetween(W.unboundedPreceding, -1), by_part.rowsBetween(1, W.unboundedFollowing)
+        others = [F.sum("_n").over(before).alias("_pre_n")]
         for name in sums:
-            b = (
-                b.withColumn(f"_pre_s_{name}", F.lit(None).cast("bigint"))
-                .withColumn(f"_pre_c_{name}", F.lit(0))
-                .withColumn(f"_suf_s_{name}", F.lit(None).cast("bigint"))
-                .withColumn(f"_suf_c_{name}", F.lit(0))
-            )
-
-    out = b.withColumn("_pos", (F.col("_lpos") + F.coalesce(F.col("_off_n"), F.lit(0))).cast("bigint"))
-    drop = ["_lpos", "_off_n", BUCKET]
-    for name in sums:
-        v = F.col(f"_v_{name}")
-        zero = F.lit(0)
-        cum_c = F.col(f"_lcc_{name}") + F.coalesce(F.col(f"_pre_c_{name}"), zero)
-        cum_s = F.coalesce(F.col(f"_lcs_{name}"), zero) + F.coalesce(F.col(f"_pre_s_{name}"), zero)
-        rem_c = (
-            F.col(f"_ltc_{name}") - F.col(f"_lcc_{name}") + v.isNotNull().cast("int")
-            + F.coalesce(F.col(f"_suf_c_{name}"), zero)
-        )
-        rem_s = (
-            F.coalesce(F.col(f"_lts_{name}"), zero)
-            - F.coalesce(F.col(f"_lcs_{name}"), zero)
-            + F.coalesce(v, zero)
-            + F.coalesce(F.col(f"_suf_s_{name}"), zero)
-        )
-        out = out.withColumn(f"_cum_{name}", F.when(cum_c > 0, cum_s)).withColumn(
-            f"_rem_{name}", F.when(rem_c > 0, rem_s)
-        )
-        drop += [
-            f"_v_{name}", f"_lcs_{name}", f"_lcc_{name}", f"_lts_{name}", f"_ltc_{name}",
-            f"_pre_s_{name}", f"_pre_c_{name}", f"_suf_s_{name}", f"_suf_c_{name}",
-        ]
-    return out.drop(*drop), buckets
+            for side, frame in (("pre", before), ("suf", after)):
+                others += [F.sum(f"_{x}_{name}").over(frame).alias(f"_{side}_{x}_{name}") for x in "sc"]
+        out = _joined(out, parts.select(PART, *group, *others), group)
+
+    def other(column: str) -> Column:
+        return F.coalesce(column, F.lit(0)) if several else F.lit(0)
+
+    zero, results = F.lit(0), {"_pos": (F.col("_lpos") + other("_pre_n")).cast("bigint")}
+    for name, v in values.items():
+        through, total = F.coalesce(f"_lcs_{name}", zero), F.coalesce(f"_lts_{name}", zero)
+        seen = F.col(f"_lcc_{name}") + other(f"_pre_c_{name}")
+        left = F.col(f"_ltc_{name}") - F.col(f"_lcc_{name}") + v.isNotNull().cast("int") + other(f"_suf_c_{name}")
+        results[f"_cum_{name}"] = F.when(seen > 0, through + other(f"_pre_s_{name}"))
+        results[f"_rem_{name}"] = F.when(left > 0, total - through + F.coalesce(v, zero) + other(f"_suf_s_{name}"))
+    return out.select(*df.columns, *[c.alias(name) for name, c in results.items()]), dealt.rows
 
 
 def row_numbers(
@@ -439,8 +251,8 @@ def ntile(position: str | Column, total: int, n: int) -> Column:
 
 def numbered(df: DataFrame, order: Sequence[Key | str], name: str, **tuning) -> tuple[DataFrame, int]:
     """Global positions and the row count, for NTILE-style bucketing."""
-    out, buckets = _scan(df, (), order, None, **tuning)
-    return out.withColumnRenamed("_pos", name), buckets.rows
+    out, rows = _scan(df, (), order, None, **tuning)
+    return out.withColumnRenamed("_pos", name), rows
 
 
 def neighbours(
@@ -455,56 +267,28 @@ def neighbours(
 
     Each mapping is ``{output column: source column}``.  NULL on the group's last (first) row.
     """
-    following = dict(following or {})
-    preceding = dict(preceding or {})
+    following, preceding = dict(following or {}), dict(preceding or {})
     group = list(partition_by)
-    keys = _as_keys(order)
-    buckets = range_buckets(
-        df, [Key(g) for g in group] + keys, **tuning
-    )
-    b = buckets.frame
-    w = W.partitionBy(BUCKET, *group).orderBy(*[k.sort_col() for k in keys])
-    b = b.withColumn("_has_next", F.lead(F.lit(1)).over(w)).withColumn(
-        "_has_prev", F.lag(F.lit(1)).over(w)
-    )
-    for out, src in following.items():
-        b = b.withColumn(out, F.lead(src).over(w))
-    for out, src in preceding.items():
-        b = b.withColumn(out, F.lag(src).over(w))
-    if buckets.bounds:
-        edge = b.where(_straddlers(b, group, buckets.bounds))
-        if following:
-            # First row of each straddling group per bucket, handed to the bucket before it.
-            firsts = edge.where(F.col("_has_prev").isNull()).select(
-                (F.col(BUCKET) - 1).alias("_nb"),
-                *[F.col(g).alias(f"_ng_{g}") for g in group],
-                *[F.col(src).alias(f"_nv_{out}") for out, src in following.items()],
-            )
-            cond = [b[BUCKET] == firsts["_nb"]] + [
-                b[g].eqNullSafe(firsts[f"_ng_{g}"]) for g in group
-            ]
-            b = b.join(F.broadcast(firsts), reduce(lambda x, y: x & y, cond), "left")
-            for out in following:
-                b = b.withColumn(
-                    out, F.when(F.col("_has_next").isNull(), F.col(f"_nv_{out}")).otherwise(F.col(out))
-                )
-            b = b.drop("_nb", *[f"_ng_{g}" for g in group], *[f"_nv_{o}" for o in following])
-        if preceding:
-            lasts = edge.where(F.col("_has_next").isNull()).select(
-                (F.col(BUCKET) + 1).alias("_pb"),
-                *[F.col(g).alias(f"_pg_{g}") for g in group],
-                *[F.col(src).alias(f"_pv_{out}") for out, src in preceding.items()],
-            )
-            cond = [b[BUCKET] == lasts["_pb"]] + [
-                b[g].eqNullSafe(lasts[f"_pg_{g}"]) for g in group
-            ]
-            b = b.join(F.broadcast(lasts), reduce(lambda x, y: x & y, cond), "left")
-            for out in preceding:
-                b = b.withColumn(
-                    out, F.when(F.col("_has_prev").isNull(), F.col(f"_pv_{out}")).otherwise(F.col(out))
-                )
-            b = b.drop("_pb", *[f"_pg_{g}" for g in group], *[f"_pv_{o}" for o in preceding])
-    return b.drop("_has_next", "_has_prev", BUCKET)
+    dealt = deal(df, [Key(g) for g in group] + _as_keys(order), **tuning)
+    by_place, out = W.partitionBy(PART, *group).orderBy(PLACE), dealt.frame
+    sides = [(following, F.lead, F.min_by, "_next"), (preceding, F.lag, F.max_by, "_last")]
+    inside = {name: step(source).over(by_place) for names, step, _, _ in sides for name, source in names.items()}
+    inside |= {f"{edge}_in": step(F.lit(1)).over(by_place) for names, step, _, edge in sides if names}
+    several = len(dealt.sizes) > 1
+    if several:
+        # The next row of a group's last one in a partition is its first one in a later partition.
+        by_part = W.partitionBy(*group).orderBy(PART)
+        ends = [pick(source, PLACE).alias(f"{edge}_{name}") for names, _, pick, edge in sides for name, source in names.items()]
+        parts = _going_on(dealt.frame, group).groupBy(PART, *group).agg(*ends)
+        others = [step(f"{edge}_{name}").over(by_part).alias(f"{edge}_{name}") for names, step, _, edge in sides for name in names]
+        table = parts.select(PART, *group, *others)
+    out = out.withColumns(inside)
+    if several:
+        out = _joined(out, table, group)
+        out = out.withColumns(
+            {name: F.when(F.col(f"{edge}_in").isNull(), F.col(f"{edge}_{name}")).otherwise(F.col(name)) for names, _, _, edge in sides for name in names}
+        )
+    return out.select(*df.columns, *following, *preceding)
 
 
 def value_ranks(
@@ -523,7 +307,7 @@ def value_ranks(
     cume_dist(v) = (rows before v + rows equal to v) / N; percent_rank = (rank - 1) / (N - 1).
     """
     counts = df.groupBy(key.name).agg(F.count(F.lit(1)).alias("_cnt"))
-    ranked, buckets = _scan(counts, (), [key], {"n": F.col("_cnt")}, **tuning)
+    ranked, distinct = _scan(counts, (), [key], {"n": F.col("_cnt")}, **tuning)
     # Every value row knows the rows before it, through it and after it, hence N.
     ranked = ranked.withColumn("_before", F.col("_cum_n") - F.col("_cnt")).withColumn(
         "_total", F.col("_cum_n") + F.col("_rem_n") - F.col("_cnt")
@@ -541,9 +325,8 @@ def value_ranks(
         )
         cols.append(pr.cast("double").alias(percent_rank))
     table = ranked.select(*cols)
-    # The number of distinct values was counted while bucketing; a small table is broadcast,
-    # so the input is not shuffled and a hot value does not skew the join.
-    if buckets.rows <= BROADCAST_VALUES:
+    # A small table is broadcast, so the input is not shuffled and a hot value does not skew the join.
+    if distinct <= BROADCAST_VALUES:
         table = F.broadcast(table)
     out = df.join(table, df[key.name].eqNullSafe(table["_rk_key"]), "left")
     return out.drop("_rk_key")

@@ -266,6 +266,20 @@ def build_gold_star_query(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name STRING, rows_written BIGINT")
 
 
+def layer_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the six silver tables and the three gold tables, for reconciliation: silver
+    sales and the fact must agree unless a key matches several dimension rows.
+
+    Every table is built once, and its rows are counted while they are written.
+    """
+    work = dataset_folder(spark, folder)
+    audit = Audit(spark, work)
+    load_bronze(spark, folder, work, audit)
+    layers = {"silver": load_silver(spark, work, audit), "gold": build_gold(spark, work, audit)}
+    rows = [(layer, *counted) for layer, tables_written in layers.items() for counted in tables_written]
+    return spark.createDataFrame(rows, "layer STRING, table_name STRING, row_count BIGINT")
+
+
 def customer_report_table_query(spark: SparkSession, folder: str) -> DataFrame:
     """The customer report, built from the feeds and written as a table for readers."""
     work = dataset_folder(spark, folder)

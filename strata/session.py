@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: UTC session time (timestamps are zone-less wall clocks),
 #: adaptive execution with skew-join splitting, and ANSI arithmetic.
@@ -44,3 +44,9 @@ def shared_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, *parts: str) -> str:
     """A sub-folder of the shared root for one job's tables."""
     return posixpath.join(shared_root(spark), "strata", *parts)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, so that a lost executor loses none of it."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import random
 
 import pytest
@@ -27,20 +26,20 @@ def frame(spark, request):
     return spark.createDataFrame(_rows(request.param), "id int, g int, v int")
 
 
-@pytest.mark.parametrize("per_bucket", [7, 50, 10_000])
-def test_grouped_row_numbers_match_window(frame, per_bucket):
+@pytest.mark.parametrize("partitions", [43, 6, 1])
+def test_grouped_row_numbers_match_window(frame, partitions):
     order = [O.desc("v"), O.asc("id")]
-    got = O.row_numbers(frame, order, "rn", partition_by=["g"], rows_per_bucket=per_bucket)
+    got = O.row_numbers(frame, order, "rn", partition_by=["g"], partitions=partitions)
     w = W.partitionBy("g").orderBy(F.col("v").desc_nulls_last(), F.col("id").asc())
     want = frame.withColumn("rn", F.row_number().over(w))
     assert sorted(got.select("id", "rn").collect()) == sorted(want.select("id", "rn").collect())
 
 
-@pytest.mark.parametrize("per_bucket", [5, 40, 10_000])
-def test_global_running_and_remaining(frame, per_bucket):
+@pytest.mark.parametrize("partitions", [60, 8, 1])
+def test_global_running_and_remaining(frame, partitions):
     order = [O.asc("v"), O.asc("id")]
     got = O.running_totals(
-        frame, order, "v", "cum", "rem", partition_by=["g"], rows_per_bucket=per_bucket
+        frame, order, "v", "cum", "rem", partition_by=["g"], partitions=partitions
     )
     w = W.partitionBy("g").orderBy(F.col("v").asc_nulls_first(), "id")
     want = frame.withColumn(
@@ -50,11 +49,11 @@ def test_global_running_and_remaining(frame, per_bucket):
     assert sorted(got.select(*key).collect()) == sorted(want.select(*key).collect())
 
 
-@pytest.mark.parametrize("per_bucket", [6, 10_000])
-def test_neighbours_match_lead_lag(frame, per_bucket):
+@pytest.mark.parametrize("partitions", [50, 1])
+def test_neighbours_match_lead_lag(frame, partitions):
     order = [O.asc("v"), O.asc("id")]
     got = O.neighbours(
-        frame, order, {"nxt": "id"}, {"prv": "id"}, partition_by=["g"], rows_per_bucket=per_bucket
+        frame, order, {"nxt": "id"}, {"prv": "id"}, partition_by=["g"], partitions=partitions
     )
     w = W.partitionBy("g").orderBy(F.col("v").asc_nulls_first(), "id")
     want = frame.withColumn("nxt", F.lead("id").over(w)).withColumn("prv", F.lag("id").over(w))
@@ -62,11 +61,11 @@ def test_neighbours_match_lead_lag(frame, per_bucket):
     assert sorted(got.select(*key).collect()) == sorted(want.select(*key).collect())
 
 
-@pytest.mark.parametrize("per_bucket", [2, 10_000])
-def test_value_ranks_match_window(frame, per_bucket):
+@pytest.mark.parametrize("partitions", [3, 1])
+def test_value_ranks_match_window(frame, partitions):
     key = O.desc("v")
     got = O.value_ranks(
-        frame, key, "rk", "drk", "cd", "pr", rows_per_bucket=per_bucket
+        frame, key, "rk", "drk", "cd", "pr", partitions=partitions
     )
     w = W.orderBy(F.col("v").desc_nulls_last())
     want = (
@@ -86,7 +85,7 @@ def test_value_ranks_match_window(frame, per_bucket):
 @pytest.mark.parametrize("n", [1, 2, 3, 4, 5])
 def test_ntile_matches_window(spark, n):
     df = spark.range(0, 23).withColumn("v", (F.col("id") % 4).cast("int"))
-    got, total = O.numbered(df, [O.asc("v"), O.asc("id")], "p", rows_per_bucket=4)
+    got, total = O.numbered(df, [O.asc("v"), O.asc("id")], "p", partitions=6)
     got = got.withColumn("t", O.ntile("p", total, n))
     want = df.withColumn("t", F.ntile(n).over(W.orderBy("v", "id")))
     assert sorted(got.select("id", "t").collect()) == sorted(want.select("id", "t").collect())
@@ -98,42 +97,35 @@ def test_hot_group_is_split_across_buckets(spark):
     df = spark.range(n).select(
         F.when(F.col("id") % 3 == 0, F.lit(-7)).otherwise(F.col("id")).alias("g"), F.col("id").alias("t")
     )
-    b = O.range_buckets(df, [O.asc("g"), O.asc("t")], rows_per_bucket=100).frame
-    hot = b.where(F.col("g") == -7).select(O.BUCKET).distinct().count()
-    sizes = [r["count"] for r in b.groupBy(O.BUCKET).count().collect()]
-    assert hot >= 5
-    assert max(sizes) <= 4 * 100
-    got = O.row_numbers(df, [O.asc("t")], "rn", partition_by=["g"], rows_per_bucket=100)
+    b = O.deal(df, [O.asc("g"), O.asc("t")], partitions=30)
+    assert b.frame.where(F.col("g") == -7).select(O.PART).distinct().count() >= 5
+    assert max(b.sizes.values()) <= 4 * 100 and b.rows == n
+    got = O.row_numbers(df, [O.asc("t")], "rn", partition_by=["g"], partitions=30)
     hot_positions = sorted(r.rn for r in got.where(F.col("g") == -7).collect())
     assert hot_positions == list(range(1, n // 3 + 1))
 
 
-@pytest.mark.parametrize("tree_bounds", [0, 63])
-def test_bucket_search_matches_tree(spark, monkeypatch, tree_bounds):
-    monkeypatch.setattr(O, "TREE_BOUNDS", tree_bounds)
-    rows = _rows(3, 400)
-    df = spark.createDataFrame(rows, "id int, g int, v int")
-    keys = [O.asc("g"), O.desc("v"), O.asc("id")]
-    got = O.range_buckets(df, keys, rows_per_bucket=9).frame
-    monkeypatch.setattr(O, "TREE_BOUNDS", 10_000)
-    want = O.range_buckets(df, keys, rows_per_bucket=9).frame
-    a = sorted((r.id, r[O.BUCKET]) for r in got.collect())
-    b = sorted((r.id, r[O.BUCKET]) for r in want.collect())
-    assert a == b
-    # Buckets follow the sort order: each bucket's rows sort after every row of earlier buckets.
-    w = got.orderBy(*[k.sort_col() for k in keys]).select(O.BUCKET).collect()
-    seq = [r[0] for r in w]
-    assert seq == sorted(seq)
-
-
-def test_bucket_search_with_awkward_text(spark, monkeypatch):
+def test_partitions_follow_the_order(spark):
     # Made-up keys with quotes, backslashes, line breaks and NULLs.
     words = ["a'b", "c\\d", "e\nf", None, "plain", "x'y\\'z", "", " lead"]
-    rows = [(i, words[i % len(words)], i % 5, dt.datetime(2024, 1, 1 + i % 27)) for i in range(300)]
-    df = spark.createDataFrame(rows, "id int, w string, k int, t timestamp_ntz")
-    keys = [O.asc("w"), O.desc("t"), O.asc("id")]
-    monkeypatch.setattr(O, "TREE_BOUNDS", 0)
-    got = O.range_buckets(df, keys, rows_per_bucket=7).frame
-    monkeypatch.setattr(O, "TREE_BOUNDS", 10_000)
-    want = O.range_buckets(df, keys, rows_per_bucket=7).frame
-    assert sorted((r.id, r[O.BUCKET]) for r in got.collect()) == sorted((r.id, r[O.BUCKET]) for r in want.collect())
+    rows = [(i, words[i % len(words)], i % 5) for i in range(300)]
+    df = spark.createDataFrame(rows, "id int, w string, k int")
+    keys = [O.asc("w"), O.desc("k"), O.asc("id")]
+    dealt = O.deal(df, keys, partitions=20)
+    places = [r[0] for r in dealt.frame.orderBy(*[k.sort_col() for k in keys]).select(O.PLACE).collect()]
+    assert places == sorted(places) and len(dealt.sizes) > 10
+
+
+def test_groups_of_several_columns_over_many_partitions(spark):
+    df = spark.range(400).select("id", (F.col("id") % 3).alias("g"), F.when(F.col("id") % 2 == 0, "x").alias("h"))
+    got = O.neighbours(df, [O.desc("id")], {"nxt": "id"}, {"prv": "h"}, partition_by=["g", "h"], partitions=25)
+    w = W.partitionBy("g", "h").orderBy(F.desc("id"))
+    want = df.withColumn("nxt", F.lead("id").over(w)).withColumn("prv", F.lag("h").over(w))
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
+def test_no_rows(spark):
+    df = spark.range(0).withColumn("v", F.lit(1))
+    got, total = O.numbered(df, ["id"], "p")
+    assert (got.count(), total) == (0, 0)
+    assert O.running_totals(df, ["id"], "v", "c", "r", partition_by=["v"]).count() == 0

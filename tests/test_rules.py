@@ -107,7 +107,7 @@ def test_left_join_keeps_null_keys(spark):
 def test_occurrence_tags(spark):
     rows = [(1, i) for i in range(6)] + [(None, 0), (2, 5)]
     df = spark.createDataFrame(rows, "k int, t int")
-    got = tag_occurrences(df, ["k"], [O.asc("t")], "n", "tag", rows_per_bucket=2)
+    got = tag_occurrences(df, ["k"], [O.asc("t")], "n", "tag", partitions=3)
     tags = {(r.k, r.t): r.tag for r in got.collect()}
     assert [tags[(1, i)] for i in range(6)] == ["UNIQUE", "DUPLICATE1", "DUPLICATE2", "DUPLICATE3", "N/A", "N/A"]
     assert tags[(None, 0)] == "UNIQUE" and tags[(2, 5)] == "UNIQUE"
