@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import deque
 from functools import lru_cache
 
 import numpy as np
@@ -28,7 +29,8 @@ LABELS = ("other", *KINDS)
 
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
-IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+#: Tried at the first digit of a number only, and never again with fewer digits.
+IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 MARK = re.compile(r"[0-9@]")
@@ -142,7 +144,7 @@ TRAINING_TABLE = (
 
 def shape(word: str) -> str:
     """The word with digits, lower-case and upper-case letters replaced by 0, a and A."""
-    return re.sub(r"[^\W\d_]", lambda m: "A" if m.group().isupper() else "a", re.sub(r"\d", "0", word[:40]))
+    return re.sub(r"[^\W\d_]", lambda m: "A" if m.group().isupper() else "a", re.sub(r"\d", "0", word))
 
 
 def word_features(word: str) -> list[str]:
@@ -236,7 +238,7 @@ def find_all(texts: list[str]) -> list[tuple[list[Span], list[Span]]]:
     base = [base_spans(t) if MARK.search(t) else [] for t in texts]
     where, sequences = [], []
     for i, text in enumerate(texts):
-        taken = sorted((s, e) for s, _, e in base[i])
+        taken = deque(sorted((s, e) for s, _, e in base[i]))
         at, first = 0, MARK.search(text)
         while first:
             # The run of marked words around the first mark that lies behind the last run.
@@ -248,7 +250,7 @@ def find_all(texts: list[str]) -> list[tuple[list[Span], list[Span]]]:
             run: list[tuple[int, int]] = []
             for s, e in words:
                 while taken and taken[0][1] <= s:
-                    taken.pop(0)
+                    taken.popleft()
                 if taken and taken[0][0] < e:  # already found by a pattern
                     if run:
                         where.append((i, run))
