@@ -12,6 +12,7 @@ are taken from it.  So a delivery counts once, however its files are named, move
 from __future__ import annotations
 
 import posixpath
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -105,23 +106,75 @@ def land_new(spark: SparkSession, deliveries: DataFrame, landing: str) -> None:
         new.write.mode("append").partitionBy("delivery_date").parquet(landing)
 
 
+def arriving_deliveries(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
+    """All deliveries as a stream over a landing table that grows by delivery, and its work folder."""
+    work = posixpath.join(warehouse.dataset_folder(spark, folder), "delivery-stream")
+    landing = posixpath.join(work, "landing")
+    land_new(spark, feeds.read_table(spark, folder, DELIVERIES), landing)
+    stream = spark.readStream.schema(feeds.schema_of(DELIVERIES)).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    return stream.parquet(landing), work
+
+
 def sales_delivery_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleanses delivered records as a stream over a landing table that grows by delivery.
+    """Cleanses delivered records as a stream.
 
     Lines and rejects have a sink and a lasting checkpoint each.  A restart goes on where it stopped,
     and a later run reads only the files of deliveries that came since.
     """
-    work = posixpath.join(warehouse.dataset_folder(spark, folder), "delivery-stream")
-    landing = posixpath.join(work, "landing")
-    land_new(spark, feeds.read_table(spark, folder, DELIVERIES), landing)
-    arriving = (
-        spark.readStream.schema(feeds.schema_of(DELIVERIES)).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(landing)
-    )
+    arriving, work = arriving_deliveries(spark, folder)
     for name, rows in (("sales", cleansed_lines(arriving)), ("rejects", rejected_records(arriving))):
         run_to_end(rows, posixpath.join(work, name), posixpath.join(work, "_checkpoints", name))
     return spark.read.parquet(posixpath.join(work, "sales"))
 
 
+def daily_totals(lines: DataFrame) -> DataFrame:
+    """Orders, lines, units and sales per order date, from sums by order date and order number."""
+    return lines.groupBy("order_date").agg(
+        F.count("order_number").alias("total_orders"), F.sum("_lines").alias("total_lines"),
+        F.sum("_quantity").alias("total_quantity"), F.sum("_sales").alias("total_sales"),
+    )
+
+
+def by_order(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("order_date", "order_number").agg(
+        F.sum("_lines").alias("_lines"), F.sum("_quantity").alias("_quantity"), F.sum("_sales").alias("_sales")
+    )
+
+
+def add_to_daily_totals(work: str, batch: DataFrame, number: int) -> None:
+    """Brings the table of daily totals up to date with one batch of cleansed lines.
+
+    The batch is kept as sums by order, under its number, so a batch that is delivered again after a
+    stop replaces itself.  Only dates that occur in the batch are added up anew, over all batches.
+    """
+    spark, sums = batch.sparkSession, posixpath.join(work, "by-order")
+    own = by_order(batch.select(
+        F.col("sls_order_dt").alias("order_date"), F.col("sls_ord_num").alias("order_number"), F.lit(1).alias("_lines"),
+        F.col("sls_quantity").cast("long").alias("_quantity"), F.col("sls_sales").cast("long").alias("_sales"),
+    ))
+    path, _ = tables.publish(own.sortWithinPartitions("order_date"), posixpath.join(sums, f"{number:09}"))
+    touched = spark.read.parquet(path).select(F.col("order_date").alias("_day")).distinct()
+    kept = reduce(DataFrame.unionByName, [tables.read_current(spark, folder) for folder in tables.folders(spark, sums)])
+    totals = daily_totals(by_order(kept.join(touched, kept["order_date"].eqNullSafe(touched["_day"]), "left_semi")))
+    table = posixpath.join(work, "totals")
+    if tables.current_version(spark, table):
+        before = tables.read_current(spark, table)
+        totals = totals.unionByName(before.join(touched, before["order_date"].eqNullSafe(touched["_day"]), "left_anti"))
+    tables.publish(totals, table)
+
+
+def daily_sales_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily orders, units and sales, kept up to date while deliveries arrive, late orders included."""
+    arriving, work = arriving_deliveries(spark, folder)
+    work = posixpath.join(work, "daily")
+    query = (
+        cleansed_lines(arriving).writeStream.foreachBatch(lambda batch, number: add_to_daily_totals(work, batch, number))
+        .option("checkpointLocation", posixpath.join(work, "_checkpoint")).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    return tables.read_current(spark, posixpath.join(work, "totals"))
+
+
 def applied_batches(spark: SparkSession, work: str) -> list[str]:
     """Folders of the batches of deliveries that are in the warehouse, oldest first.
 

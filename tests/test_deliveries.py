@@ -128,3 +128,27 @@ def test_lost_records_stop_the_load(spark, scratch, monkeypatch):
     monkeypatch.setattr(deliveries, "parse_records", lambda df, feed: parse_records(df, feed).where("reason is null"))
     with pytest.raises(RuntimeError, match="do not add up"):
         deliveries.write_records(rows, f"{scratch}/lost")
+
+
+def test_daily_totals_follow_all_deliveries(spark, sf0001, scratch):
+    every = read_table(spark, sf0001, "crm_sales_deliveries")
+    table = f"{scratch}/crm_sales_deliveries.parquet"
+    every.where("delivery_date < '2024-12-27'").write.parquet(table)
+    for _ in range(2):
+        given = read_table(spark, scratch, "crm_sales_deliveries")
+        lines = deliveries.cleansed_lines(given)
+        want = lines.groupBy("sls_order_dt").agg(F.countDistinct("sls_ord_num"), F.count("*"), F.sum("sls_quantity"), F.sum("sls_sales"))
+        for _ in range(2):  # the second run finds nothing new
+            got = deliveries.daily_sales_stream(spark, scratch)
+            assert sorted(got.collect(), key=repr) == sorted((tuple(r) for r in want.collect()), key=repr)
+        every.where("delivery_date >= '2024-12-27'").write.mode("append").parquet(table)
+        spark.catalog.clearCache()
+
+
+def test_a_batch_that_comes_again_replaces_itself(spark, scratch):
+    lines = [(dt.date(2024, 1, 1), "A", 2, 10), (dt.date(2024, 1, 1), "A", None, None), (None, "B", None, None)]
+    batch = spark.createDataFrame(lines, "sls_order_dt date, sls_ord_num string, sls_quantity int, sls_sales long")
+    for number in (0, 0, 1):
+        deliveries.add_to_daily_totals(scratch, batch, number)
+    got = deliveries.tables.read_current(spark, f"{scratch}/totals").collect()
+    assert {tuple(r) for r in got} == {(None, 1, 2, None, None), (dt.date(2024, 1, 1), 1, 4, 4, 20)}

@@ -138,12 +138,8 @@ def test_elapsed_units_against_python(spark):
     from strata.functions.dates import completed
 
     def months(a: dt.datetime, b: dt.datetime) -> int:
-        sign = 1 if b >= a else -1
-        lo, hi = (a, b) if sign == 1 else (b, a)
-        m = 12 * (hi.year - lo.year) + hi.month - lo.month
-        if (hi.day, hi.time()) < (lo.day, lo.time()):
-            m -= 1
-        return sign * m
+        short = (b.day, b.time()) < (a.day, a.time())
+        return 12 * (b.year - a.year) + b.month - a.month - short
 
     pairs = [
         (dt.datetime(2024, 1, 31), dt.datetime(2024, 2, 29)),
