@@ -13,8 +13,9 @@ spread over machines, so suffixes meet only where they can be equal:
 3. The different regions around one anchor come together once.  Their strings are taken in blocks
    that share a core; blocks whose core occurs once drop out, and equal blocks stand for each other.
    The suffixes of what is left are sorted, so that equal strings become neighbours.
-4. An anchor with very many different regions would be too much for one task.  Its strings are
-   counted by their digests instead.
+4. An anchor with very many different regions would be too much for one task.  Its regions are
+   dealt into shares, which are sorted one by one.  A share passes on a digest of each of its
+   different strings, once, so that strings which stand in several shares are found as well.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.window import Window
 
 from strata.llm.batches import free_of, pieces, text_rows
 from strata.llm.columns import let
@@ -41,7 +43,7 @@ from strata.session import work_folder
 LENGTH = 200
 #: Bytes in an anchor.
 GRAM = 40
-#: Most different regions around one anchor whose suffixes are sorted in one task.
+#: Different regions around one anchor that make up a share, on average.
 SORTED_REGIONS = 1_000
 #: Neighbouring strings in one block.
 STEP = 20
@@ -165,36 +167,69 @@ def runs(starts: np.ndarray) -> Iterator[tuple[int, int]]:
         yield from zip(starts[np.append(0, cuts + 1)].tolist(), (starts[np.append(cuts, -1)] + LENGTH).tolist())
 
 
+def strings_to_match(regions: list[dict], repeated: dict[int, np.ndarray]) -> Iterator[tuple]:
+    """Each different string of a share once, with its digest, to be matched with other shares.
+
+    ``repeated`` tells for each region which of its strings are known to be repeated.  Only a string
+    that is not, in a region that occurs once, keeps its place: the others need no answer.
+    """
+    passed = set()
+    for region in regions:
+        data, known = region["bytes"], repeated[region["region"]].tolist()
+        for start, settled in enumerate(known):
+            digest = hashlib.blake2b(data[start : start + LENGTH], digest_size=16).digest()
+            if not settled:
+                yield region["gram"], region["region"] if region["alone"] else None, start, start + LENGTH, digest
+            elif digest not in passed:
+                passed.add(digest)
+                yield region["gram"], None, start, start + LENGTH, digest
+
+
+SORTED = pa.schema(
+    {"gram": pa.int64(), "region": pa.int64(), "from": pa.int32(), "to": pa.int32(), "string": pa.binary()}
+)
+
+
 def sort_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated stretches within regions that come sorted by anchor."""
-    types = {"gram": pa.int64(), "region": pa.int64(), "from": pa.int32(), "to": pa.int32()}
+    """Repeated stretches within regions that come sorted by anchor and share.
 
-    def solve(found: list[tuple[dict, int, bytes, bool]]) -> pa.RecordBatch:
+    Rows with a ``string`` are no results yet, but digests to be matched with those of other shares.
+    """
+
+    def solve(found: list[tuple[dict, int, bytes, bool]], share: list[dict]) -> pa.RecordBatch:
         copies = collections.Counter(data for _, _, data, _ in found)
         unsettled = list(dict.fromkeys(data for _, _, data, differ in found if differ))
         starts = dict(zip(unsettled, repeated_starts(unsettled))) if unsettled else {}
         starts |= {data: np.arange(len(data) - LENGTH + 1) for data, count in copies.items() if count > 1}
         rows = [
-            (row["gram"], row["region"], first + start, first + end)
+            (row["gram"], row["region"], first + start, first + end, None)
             for row, first, data, _ in found
             if row["alone"]
             for start, end in runs(starts[data])
         ]
-        columns = zip(*rows) if rows else [[]] * len(types)
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values())], list(types))
+        if share:
+            repeated = {row["region"]: np.zeros(len(row["bytes"]) - LENGTH + 1, bool) for row in share}
+            for row, first, data, _ in found:
+                repeated[row["region"]][first + starts[data]] = True
+            rows += strings_to_match(share, repeated)
+        columns = zip(*rows) if rows else [[]] * len(SORTED)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, SORTED.types)], schema=SORTED)
 
     waiting, size = [], 0
     rows = (row for batch in batches for row in batch.to_pylist())
-    for _, own in itertools.groupby(rows, key=lambda row: row["gram"]):
+    for _, own in itertools.groupby(rows, key=lambda row: (row["gram"], row["share"])):
         regions = list(own)
         found = [(regions[number], *block) for number, *block in blocks_of(regions)]
+        if regions[0]["shares"] > 1:
+            yield solve(found, regions)
+            continue
         waiting += found
         size += sum(len(data) for _, _, data, differ in found if differ)
         if size >= SORTED_BYTES or len(waiting) >= SORTED_BLOCKS:
-            yield solve(waiting)
+            yield solve(waiting, [])
             waiting, size = [], 0
     if waiting:
-        yield solve(waiting)
+        yield solve(waiting, [])
 
 
 def row_key(key: Column, text: Column) -> Column:
@@ -224,14 +259,14 @@ def repeated_runs(spark: SparkSession, rows: DataFrame) -> DataFrame:
     place = F.min(F.struct("_row", "start", "end", "anchor")).alias("place")
     distinct = stored(met.groupBy("gram", "region").agg((F.count(F.lit(1)) == 1).alias("alone"), place), "distinct")
     mixed = distinct.groupBy("gram").agg(F.count(F.lit(1)).alias("n"), F.max("alone").alias("open")).where("n > 1 and open")
-    wanted = distinct.join(mixed.select("gram", (F.col("n") > SORTED_REGIONS).alias("many")), "gram")
+    wanted = distinct.join(mixed.select("gram", F.ceil(F.col("n") / SORTED_REGIONS).alias("shares")), "gram")
     cuts = wanted.groupBy("place._row").agg(
-        F.collect_list(F.struct("gram", "region", "alone", "many", "place.start", "place.end", "place.anchor")).alias("_cuts")
+        F.collect_list(F.struct("gram", "region", "alone", "shares", "place.start", "place.end", "place.anchor")).alias("_cuts")
     )
 
     def cut(data: Column) -> Column:
         return F.transform("_cuts", lambda c: F.struct(
-            c["gram"].alias("gram"), c["region"].alias("region"), c["alone"].alias("alone"), c["many"].alias("many"),
+            c["gram"].alias("gram"), c["region"].alias("region"), c["alone"].alias("alone"), c["shares"].alias("shares"),
             (c["anchor"] - c["start"]).alias("anchor"),
             F.substring(data, c["start"] + 1, c["end"] - c["start"]).alias("bytes"),
         ))
@@ -240,19 +275,14 @@ def repeated_runs(spark: SparkSession, rows: DataFrame) -> DataFrame:
     parts = stored(parts.select("c.*"), "parts")
 
     # A row that is there several times has its regions cut several times.
-    few = parts.where("not many").drop("many").repartition("gram").dropDuplicates(["gram", "region"]).sortWithinPartitions("gram")
-    by_order = few.mapInArrow(sort_regions, "gram long, region long, `from` int, `to` int")
-
-    offsets = F.sequence(F.lit(0), F.length("bytes") - LENGTH)
-    strings = parts.where("many").dropDuplicates(["gram", "region"]).select("gram", "region", "alone", "bytes", F.explode(offsets).alias("from")).select(
-        "gram", "region", "alone", "from", F.unhex(F.md5(F.substring("bytes", F.col("from") + 1, F.lit(LENGTH)))).alias("string")
-    )
-    twice = strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
-    by_count = strings.where("alone").join(twice, "string", "left_semi").select(
-        "gram", "region", "from", (F.col("from") + LENGTH).alias("to")
-    )
-
-    inner = by_order.unionByName(by_count).join(distinct.where("alone").select("gram", "region", "place"), ["gram", "region"])
+    dealt = parts.withColumn("share", F.pmod("region", "shares")).repartition("gram", "share")
+    dealt = dealt.dropDuplicates(["gram", "share", "region"]).sortWithinPartitions("gram", "share")
+    found = stored(dealt.mapInArrow(sort_regions, "gram long, region long, `from` int, `to` int, string binary"), "sorted")
+    # A share passes on a string once, so no string gathers more rows than its anchor has shares.
+    holders = F.count(F.lit(1)).over(Window.partitionBy("string"))
+    matched = found.where("string is not null").withColumn("n", holders).where("n > 1 and region is not null")
+
+    inner = found.where("string is null").unionByName(matched.drop("n")).join(distinct.where("alone").select("gram", "region", "place"), ["gram", "region"])
     inner = inner.select("place._row", (F.col("place.start") + F.col("from")).alias("start"), (F.col("place.start") + F.col("to")).alias("end"))
     whole = met.join(distinct.where("not alone").select("gram", "region"), ["gram", "region"], "left_semi").select("_row", "start", "end")
     return whole.unionByName(inner).groupBy("_row").agg(F.collect_set(F.struct("start", "end")).alias("_runs"))
