@@ -2,7 +2,9 @@
 
 Each stage takes the documents that the one before it kept, and decides by itself.  All stages but
 the last return the columns of the input.  Stages are written as Parquet and read again, so a lost
-executor or a restart costs one stage at most.
+executor costs one stage at most; so does a restart, if the run has a name.
+
+Document ids may be missing or repeated: documents are dropped by the number of their row.
 """
 
 from __future__ import annotations
@@ -19,16 +21,24 @@ from strata.llm.contamination import leaked_items
 from strata.llm.quality_rules import judge
 from strata.llm.similar_texts import link_similar
 from strata.session import work_folder
+from strata.sources.tables import content_stamp, current_version, new_version_path, read_current
+
+#: Largest list of removed documents, in rows of one number, that is broadcast.
+BROADCAST_ROWS = 2_000_000
 
-#: Largest list of removed documents, in rows of one id, that is broadcast.
-BROADCAST_IDS = 2_000_000
 
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Each document as ``doc``, with a unique number ``row``; stored, so that the numbers stay."""
+    path = work_folder(spark, "numbered", uuid.uuid4().hex)
+    docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(path)
+    return spark.read.parquet(path)
 
-def without(docs: DataFrame, removed: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``removed``; a document without an id stays."""
-    ids = removed.select(F.col(removed.columns[0]).alias("_gone")).distinct().checkpoint()
-    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    return docs.join(ids, docs["doc_id"] == ids["_gone"], "left_anti")
+
+def without(rows: DataFrame, removed: DataFrame) -> DataFrame:
+    """The documents of the numbered ``rows`` that are not among the ``removed``."""
+    gone = removed.select("row").distinct().checkpoint()
+    gone = F.broadcast(gone) if gone.count() <= BROADCAST_ROWS else gone
+    return rows.join(gone, "row", "left_anti").select("doc.*")
 
 
 def keep_running_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -47,13 +57,22 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of similar documents."""
-    return without(docs, link_similar(docs).where("component_id != doc_id").select("doc_id"))
+    """Keeps one document of each group of similar ones: that with the smallest id."""
+    rows = numbered(spark, docs)
+    linked = link_similar(rows.select("row", "doc.text"), "row").where("component_id != row")
+    linked = linked.select("row", "component_id").checkpoint()
+    members = linked.unionByName(linked.select(F.col("component_id").alias("row"), "component_id").distinct())
+    # Documents without an id come last, and rows with the same id in the order of their numbers.
+    order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row")
+    first = members.join(rows.select("row", "doc.doc_id"), "row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return without(rows, members.join(first.select("first.row"), "row", "left_anti"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that contain an item of the benchmark."""
-    return without(docs, leaked_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet")))
+    rows = numbered(spark, docs)
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return without(rows, leaked_items(rows.select("row", "doc.text"), benchmark, "row"))
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -70,12 +89,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the documents in ``folder``; returns the result of the last."""
-    target = work_folder(spark, "corpus", uuid.uuid4().hex)
+def run(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    """All stages over the documents in ``folder``; returns the result of the last.
+
+    A run with a ``name`` goes on after the last stage that a run of this name has finished over the
+    same files.  Without one, all stages run.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
+    if name:
+        benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+        own = posixpath.join(name, f"{content_stamp(docs)}-{content_stamp(benchmark)}")
+    else:
+        own = uuid.uuid4().hex
     for number, (_, stage) in enumerate(STAGES, 1):
-        path = posixpath.join(target, f"stage-{number}")
-        stage(spark, docs, folder).write.parquet(path)
-        docs = spark.read.parquet(path)
+        table = work_folder(spark, "corpus", own, f"stage-{number}")
+        if current_version(spark, table) is None:
+            stage(spark, docs, folder).write.parquet(new_version_path(table))
+        docs = read_current(spark, table)
     return docs
