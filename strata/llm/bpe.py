@@ -29,6 +29,8 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 
 #: Words whose encoding a worker remembers; the memory is emptied when full.
 REMEMBERED = 100_000
+#: Longest word, in characters, that is remembered: an encoded file without blanks is one word.
+REMEMBERED_CHARS = 100
 
 
 def byte_symbols() -> list[str]:
@@ -96,9 +98,10 @@ class Codec:
             symbols = [self.symbols[b] for b in word.encode("utf-8")]
             symbols[-1] += self.suffix
             found = tuple(self.ids[s] for s in self.merge(symbols) if s in self.ids)
-            if len(self.merged) >= REMEMBERED:
-                self.merged.clear()
-            self.merged[word] = found
+            if len(word) <= REMEMBERED_CHARS:
+                if len(self.merged) >= REMEMBERED:
+                    self.merged.clear()
+                self.merged[word] = found
         return found
 
     def chunk(self, chunk: str) -> tuple[bytes, str]:
@@ -127,9 +130,11 @@ class Codec:
             for w in words:
                 found = known.get(w)
                 if found is None:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    found = known[w] = self.chunk(w)
+                    found = self.chunk(w)
+                    if len(w) <= REMEMBERED_CHARS:
+                        if len(known) >= REMEMBERED:
+                            known.clear()
+                        known[w] = found
                 yield found
 
     def encode_both(self, text: str) -> tuple[bytes, str]:
