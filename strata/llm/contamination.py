@@ -15,14 +15,15 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
 
-from strata.llm.batches import text_rows
+from strata.llm.batches import text_rows, with_text_columns
 
 K1, B = 1.2, 0.75
 #: Share of an item's score against itself from which it is retrieved.
@@ -31,7 +32,8 @@ RETRIEVE_FROM = 0.5
 OVERLAP_FROM = 0.5
 GRAM = 5
 BLOCK_ITEMS = 64
-#: Items in one broadcast index.  A larger benchmark is searched index by index.
+#: Items in one broadcast index.  A larger benchmark is searched index by index, with weights that
+#: are counted over all of it.
 INDEX_ITEMS = 100_000
 
 
@@ -49,13 +51,23 @@ def halves(text: str) -> tuple[str, str]:
     return " ".join(words[:cut]), " ".join(words[cut:])
 
 
+class Totals(NamedTuple):
+    """Counts over a whole benchmark: items, pairs of words in an item, items that hold each pair."""
+
+    items: int
+    mean_size: float
+    largest_size: int
+    spread: dict[tuple[str, str], int]
+
+
 class ItemIndex:
     """Posting lists of test items, with weights relative to each item's score against itself.
 
-    Items of fewer than two words are left out: they tell nothing about a passage.
+    Items of fewer than two words are left out: they tell nothing about a passage.  An index of a
+    part of a benchmark takes the ``totals`` of the whole.
     """
 
-    def __init__(self, items: Iterable[tuple[object, str, str]]):
+    def __init__(self, items: Iterable[tuple[object, str, str]], totals: Totals | None = None):
         self.keys, self.parts, bags = [], [], []
         for key, question, answer in sorted(items, key=repr):
             q, a = (question or "").lower().split(), (answer or "").lower().split()
@@ -65,8 +77,10 @@ class ItemIndex:
                 self.parts.append((grams(q), grams(a)))
                 bags.append(Counter(zip(words, words[1:])))
         sizes = [sum(bag.values()) for bag in bags]
-        n, mean = len(bags), sum(sizes) / max(1, len(sizes))
-        spread = Counter(w for bag in bags for w in bag)
+        if totals is None:
+            spread = Counter(w for bag in bags for w in bag)
+            totals = Totals(len(bags), sum(sizes) / max(1, len(sizes)), max(sizes, default=0), spread)
+        n, mean, largest, spread = totals
         # Terms in more than half of the items tell nothing; a small floor keeps them above zero.
         rarity = {w: max(1e-3, math.log((n - df + 0.5) / (df + 0.5))) for w, df in spread.items()}
         postings: dict[str, list[tuple[int, float]]] = defaultdict(list)
@@ -86,7 +100,7 @@ class ItemIndex:
         self.block_best = [[max(w[b : b + BLOCK_ITEMS]) for b in range(0, len(w), BLOCK_ITEMS)] for w in self.weights]
         self.best = np.array([max(b) for b in self.block_best] or [0.0])
         #: Half a passage; two neighbouring halves hold any item.
-        self.half = max(32, max(sizes, default=0) + 1)
+        self.half = max(32, largest + 1)
 
     def search(self, terms: Iterable[int], least: float = RETRIEVE_FROM) -> Iterator[tuple[int, float]]:
         """Items that the query ``terms`` (distinct) score at ``least`` or more, by block-max WAND."""
@@ -174,6 +188,24 @@ class ItemIndex:
         return found
 
 
+def totals_of_parts(bench: DataFrame, texts: list[str], parts: int) -> Iterator[Totals]:
+    """For each ``_part`` of a benchmark the totals of the whole, with the pairs of words in that part."""
+
+    def compute(column: pa.Array):
+        rows = [t.as_py().lower().split() for t in column]
+        return [len(w) - 1 for w in rows], [sorted({f"{a} {b}" for a, b in zip(w, w[1:])}) for w in rows]
+
+    outputs = StructType([StructField("_size", LongType()), StructField("_pairs", ArrayType(StringType()))])
+    joined = bench.select("_part", F.concat_ws(" ", *texts).alias("_words"))
+    counted = with_text_columns(joined, "_words", outputs, compute, ("_part",)).where("_size > 0").checkpoint()
+    items, mean, largest = counted.agg(F.count(F.lit(1)), F.avg("_size"), F.max("_size")).first()
+    spread = counted.select("_part", F.explode("_pairs").alias("_pair")).groupBy("_pair")
+    spread = spread.agg(F.count(F.lit(1)).alias("_items"), F.collect_set("_part").alias("_in")).checkpoint()
+    for part in range(parts):
+        own = spread.where(F.array_contains("_in", part)).select("_pair", "_items").collect()
+        yield Totals(items, mean or 0.0, largest or 0, {tuple(pair.split(" ")): n for pair, n in own})
+
+
 def leaked_items(
     docs: DataFrame,
     items: DataFrame,
@@ -194,6 +226,7 @@ def leaked_items(
     texts = [items[question], items[answer]] if question and answer else [items[item_text]]
     bench = items.select(items[item_key].alias("_item"), *[c.alias(f"_t{i}") for i, c in enumerate(texts)])
     parts = max(1, math.ceil(bench.count() / INDEX_ITEMS))
+    bench = bench.withColumn("_part", F.pmod(F.xxhash64("_item", "_t0"), F.lit(parts)).cast("int"))
     outputs = StructType(
         [
             StructField(item_key, items.schema[item_key].dataType),
@@ -203,9 +236,10 @@ def leaked_items(
         ]
     )
     found = None
-    for part in range(parts):
-        rows = bench.where(F.pmod(F.xxhash64("_item", "_t0"), F.lit(parts)) == part).collect()
-        index = ItemIndex((r[0], *(r[1:] if len(texts) == 2 else halves(r[1] or ""))) for r in rows)
+    every_totals = totals_of_parts(bench, [f"_t{i}" for i in range(len(texts))], parts) if parts > 1 else [None]
+    for part, totals in enumerate(every_totals):
+        rows = bench.where(F.col("_part") == part).drop("_part").collect()
+        index = ItemIndex(((r[0], *(r[1:] if len(texts) == 2 else halves(r[1] or ""))) for r in rows), totals)
         shared = spark.sparkContext.broadcast(index)
 
         def compute(column: pa.Array, shared=shared):
