@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, Stru
 
 from strata.llm.batches import with_text_columns
 from strata.llm.components import components
-from strata.llm.set_links import links_in_groups
+from strata.llm.set_links import links_in_families
 from strata.llm.similar_texts import shingles
 
 #: Documents are linked when they share so many hundredths of all their shingles.
@@ -31,8 +31,6 @@ BANDS, BAND_PLACES = 27, 3
 PLACES = BANDS * BAND_PLACES
 #: Throws made in one go; a short text goes through several rounds at once.
 THROWS = 512
-#: Largest table of family members, in rows of two ids, that is broadcast to the texts.
-BROADCAST_MEMBERS = 1_000_000
 
 _RNG = np.random.default_rng(20250611)
 _TIMES = _RNG.integers(1, 2**63, 2 * PLACES).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -114,13 +112,7 @@ def link_near_copies(df: DataFrame, key: str = "doc_id", text: str = "text") ->
     members = families(classes.select(F.col("_first").alias("_id"), "_keys")).checkpoint()
 
     texts = df.select(df[key].cast("long").alias("id"), df[text].alias("_t"))
-    members = F.broadcast(members) if members.count() <= BROADCAST_MEMBERS else members
-    found = texts.join(members, "id").select(F.col("id").alias("_id"), F.col("root").alias("_group"), "_t")
-    sets = with_text_columns(
-        found, "_t", StructType([StructField("_set", ArrayType(LongType()))]),
-        lambda column: [[shingles(t.as_py()).view(np.int64) for t in column]],
-    ).where(F.size("_set") > 0).checkpoint()
-    linked = components(links_in_groups(sets, ALIKE, 100))
+    linked = components(links_in_families(texts, members, shingles, ALIKE, 100))
 
     own = classes.join(linked, classes["_first"] == linked["id"], "left").select("_same", F.coalesce("root", "_first").alias("_root"))
     component = F.when(F.col("_id").isNotNull(), F.coalesce("_root", "_id"))

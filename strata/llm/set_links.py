@@ -18,15 +18,17 @@ two sets differ by as many elements as their differences from one centre do.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from pyspark.sql.window import Window
 
-from strata.llm.similar_texts import groups_of, links_within
+from strata.llm.batches import with_text_columns
 
 #: Sets, and elements of them, that one task compares pair by pair.
 SMALL_GROUP = 1_000
@@ -35,6 +37,55 @@ SMALL_ELEMENTS = 1_000_000
 BROADCAST_ROWS = 1_000_000
 
 
+def roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``size`` members the smallest member that the pairs connect it to."""
+    root = np.arange(size)
+    while True:
+        before = root.copy()
+        least = np.minimum(root[a], root[b])
+        np.minimum.at(root, a, least)
+        np.minimum.at(root, b, least)
+        root = root[root]
+        if (root == before).all():
+            return root
+
+
+def whole_groups(
+    members: DataFrame, by: Sequence[str], decide: Callable[[pa.Table], pa.RecordBatch], outputs: str
+) -> DataFrame:
+    """Rows that ``decide`` makes of groups of rows, which are equal in the columns ``by``.
+
+    It is given one or more whole groups at a time; ``_at`` tells them apart.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept: list[pa.RecordBatch] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            at = batch.column("_at").to_numpy()
+            # The last group may go on in the next batch, so it waits for it.
+            cut = int(np.searchsorted(at, at[-1])) if at[0] != at[-1] else 0
+            if cut or (kept and kept[-1].column("_at")[-1].as_py() != at[0]):
+                yield decide(pa.Table.from_batches([*kept, batch.slice(0, cut)]))
+                kept = []
+            kept.append(batch.slice(cut))
+        if kept:
+            yield decide(pa.Table.from_batches(kept))
+
+    dealt = members.withColumn("_at", F.xxhash64(*by))
+    return dealt.repartition("_at").sortWithinPartitions("_at").mapInArrow(run, outputs)
+
+
+def groups_of(table: pa.Table) -> Iterator[tuple[int, int]]:
+    """Start and end of each group of two rows or more in a table sorted by group."""
+    at = table.column("_at").to_numpy()
+    cuts = np.flatnonzero(np.diff(at)) + 1
+    starts, ends = np.append(0, cuts), np.append(cuts, len(at))
+    several = ends - starts > 1
+    return zip(starts[several].tolist(), ends[several].tolist())
+
+
 def linked_pairs(
     held: np.ndarray, elements: np.ndarray, sizes: np.ndarray, least: int, of: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -63,7 +114,9 @@ def linked_pairs(
 
 
 def small_group_links(sets: DataFrame, least: int, of: int) -> DataFrame:
-    def search(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Links from every set to the smallest one that it is connected to in its group."""
+
+    def decide(table: pa.Table) -> pa.RecordBatch:
         found = [(np.empty(0, int),) * 2]
         lists, whole = table.column("_set"), table.column("_size").to_numpy()
         for start, end in groups_of(table):
@@ -72,9 +125,13 @@ def small_group_links(sets: DataFrame, least: int, of: int) -> DataFrame:
             held = own.value_lengths().to_numpy().astype(np.int64)
             a, b = linked_pairs(held, own.flatten().to_numpy(), whole[start:end], least, of)
             found.append((a + start, b + start))
-        return tuple(np.concatenate(side) for side in zip(*found))
+        a, b = (np.concatenate(side) for side in zip(*found))
+        ids, place = np.unique(table.column("_id").to_numpy(), return_inverse=True)
+        root = roots(len(ids), place[a], place[b])
+        moved = np.flatnonzero(root != np.arange(len(root)))
+        return pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[root[moved]])], ["a", "b"])
 
-    return links_within(sets.select("_group", F.lit(0).alias("_tile"), "_id", "_size", "_set"), "_group", search)
+    return whole_groups(sets, ["_group"], decide, "a long, b long").distinct()
 
 
 def bounded(df: DataFrame) -> DataFrame:
@@ -139,3 +196,20 @@ def links_in_groups(sets: DataFrame, least: int, of: int) -> DataFrame:
         links, sets = split_large(sets, large, least, of)
         found.append(links.checkpoint())
         sets = sets.checkpoint()
+
+
+def links_in_families(
+    texts: DataFrame, families: DataFrame, set_of: Callable[[str | None], np.ndarray], least: int, of: int
+) -> DataFrame:
+    """As :func:`links_in_groups`, for the sets that ``set_of`` makes of texts.
+
+    ``texts`` has the columns ``id`` and ``_t``; ``families`` tells the group, ``root``, of each
+    ``id`` that may have links.
+    """
+    families = F.broadcast(families) if families.count() <= BROADCAST_ROWS else families
+    found = texts.join(families, "id").select(F.col("id").alias("_id"), F.col("root").alias("_group"), "_t")
+    sets = with_text_columns(
+        found, "_t", StructType([StructField("_set", ArrayType(LongType()))]),
+        lambda column: [[set_of(t.as_py()).view(np.int64) for t in column]],
+    ).where(F.size("_set") > 0).checkpoint()
+    return links_in_groups(sets, least, of)

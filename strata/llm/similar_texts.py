@@ -16,15 +16,14 @@ documents at the similarity of 0.8 miss each other in all blocks with a chance b
 3. The sets of each family come together once, and all links within it are decided exactly.
 4. Links are followed to the smallest id that they reach.
 
-Blocks and families are cut into tiles of bounded size, one for each pair of parts, so that a very
-large group of near copies spreads over many tasks.  Pairs never leave a task: it passes on at most
-one link for each document.
+A large block is searched in parts, and then only boxes around what was linked in each part meet.
+Links within a large family are decided by differences from its centre.  So the work for a very large
+group of near copies follows its size, and spreads over many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,16 +33,16 @@ from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, Stru
 
 from strata.llm.batches import with_text_columns
 from strata.llm.components import components
+from strata.llm.set_links import groups_of, links_in_families, roots, whole_groups
 
 SHINGLE_WORDS = 5
 GROUPS = 64
 BANDS, BAND_HASHES = 27, 2
-#: Documents, and shingles, in one part of a block or family; a task compares two parts.
+#: Documents are linked when they share so many hundredths of all their shingles.
+ALIKE = 80
+#: Documents, or boxes, of one block that are searched together.
 PART_DOCS = 1_000
-PART_SHINGLES = 1_000_000
 FAN_OUT = 16
-#: Largest table of family members, in rows of two ids, that is broadcast to the texts.
-BROADCAST_MEMBERS = 1_000_000
 
 _RNG = np.random.default_rng(20240517)
 _BYTES = _RNG.integers(1, 2**63, 256).astype(np.uint64)
@@ -157,122 +156,73 @@ def may_be_alike(points: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.
     return order[a[apart]], order[b[apart]]
 
 
-def alike(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of sets that are linked, decided by their shingles."""
-    sizes = np.array([len(s) for s in sets])
-    every, number, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    shared = count[number] > 1
-    # Only shingles of two sets or more can be shared; they are counted by matrix products in slices.
-    column = np.cumsum(count > 1)[number[shared]] - 1
-    owner = owner[shared]
-    order = np.argsort(column, kind="stable")
-    column, owner = column[order], owner[order]
-    both = np.zeros((len(sets), len(sets)), np.float32)
-    width = max(1, 4_000_000 // len(sets))
-    for at in range(0, int(column[-1]) + 1 if len(column) else 0, width):
-        low, high = np.searchsorted(column, (at, at + width))
-        held = np.zeros((len(sets), width), np.float32)
-        held[owner[low:high], column[low:high] - at] = 1
-        both += held @ held.T
-    a, b = np.nonzero(np.triu(9 * both.astype(np.int64) >= 4 * (sizes[:, None] + sizes), 1))
-    return a, b
-
-
-def roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of ``size`` members the smallest member that the pairs connect it to."""
-    root = np.arange(size)
-    while True:
-        before = root.copy()
-        least = np.minimum(root[a], root[b])
-        np.minimum.at(root, a, least)
-        np.minimum.at(root, b, least)
-        root = root[root]
-        if (root == before).all():
-            return root
+def in_parts(filed: DataFrame) -> DataFrame:
+    """Members of blocks of two or more, dealt over the ``_parts`` of their block."""
+    sizes = filed.groupBy("_block").agg(F.count(F.lit(1)).alias("_docs")).where("_docs > 1")
+    parts = sizes.select("_block", F.ceil(F.col("_docs") / PART_DOCS).alias("_parts"))
+    return filed.join(parts, "_block").withColumn("_part", F.pmod(F.xxhash64(*filed.columns), "_parts"))
 
 
-def tiled(members: DataFrame, group: str, key: str) -> DataFrame:
-    """Members of each ``group`` of two or more, dealt over ``_tile``s of two parts each.
+def search_parts(table: pa.Table, most_boxes: int) -> pa.RecordBatch:
+    """Links (``a``, ``b``) between points that may be alike, and boxes for the rest of their block.
 
-    Groups of one part have a single tile.  In a larger group every pair of members meets in a
-    tile.  ``members`` has the column ``n_shingles``.
+    A part of a larger block passes on at most ``most_boxes`` boxes, each around linked points.
     """
-    sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("_docs"), F.sum("n_shingles").alias("_size"))
-    parts = F.greatest(F.ceil(F.col("_docs") / PART_DOCS), F.ceil(F.col("_size") / PART_SHINGLES))
-    many = sizes.where("_docs > 1").select(group, parts.cast("int").alias("_parts"))
-    own = members.join(many, group).withColumn("_own", F.pmod(F.xxhash64(key), F.col("_parts")).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
-    met = own.withColumn("_other", other)
-    tile = F.least("_own", "_other").cast("long") * F.col("_parts") + F.greatest("_own", "_other")
-    return met.withColumn("_tile", tile).drop("_parts", "_own", "_other")
-
-
-Search = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
-
-
-def links_within(members: DataFrame, group: str, search: Search) -> DataFrame:
-    """Links that ``search`` finds among the members of each group and tile: rows (``a``, ``b``).
-
-    Each task passes on a link from every document to the smallest one that it is connected to
-    there.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def decide(table: pa.Table) -> pa.RecordBatch:
-            ids = table.column("_id").to_numpy()
-            distinct, place = np.unique(ids, return_inverse=True)
-            a, b = search(table)
-            root = roots(len(distinct), place[a], place[b])
-            moved = np.flatnonzero(root != np.arange(len(root)))
-            return pa.RecordBatch.from_arrays([pa.array(distinct[moved]), pa.array(distinct[root[moved]])], ["a", "b"])
-
-        kept: list[pa.RecordBatch] = []
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            at = batch.column("_at").to_numpy()
-            # The last group may go on in the next batch, so it waits for it.
-            cut = int(np.searchsorted(at, at[-1])) if at[0] != at[-1] else 0
-            if cut or (kept and kept[-1].column("_at")[-1].as_py() != at[0]):
-                yield decide(pa.Table.from_batches([*kept, batch.slice(0, cut)]))
-                kept = []
-            kept.append(batch.slice(cut))
-        if kept:
-            yield decide(pa.Table.from_batches(kept))
-
-    dealt = members.withColumn("_at", F.xxhash64(group, "_tile")).drop(group, "_tile")
-    sorted_groups = dealt.repartition("_at").sortWithinPartitions("_at")
-    return sorted_groups.mapInArrow(run, "a long, b long").distinct()
-
-
-def groups_of(table: pa.Table) -> Iterator[tuple[int, int]]:
-    """Start and end of each group of two rows or more in a table sorted by group."""
-    at = table.column("_at").to_numpy()
-    cuts = np.flatnonzero(np.diff(at)) + 1
-    starts, ends = np.append(0, cuts), np.append(cuts, len(at))
-    several = ends - starts > 1
-    return zip(starts[several].tolist(), ends[several].tolist())
-
-
-def search_points(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs within a group that may be alike by their counts."""
     points = np.frombuffer(b"".join(table.column("_counts").to_pylist()), np.uint32).reshape(-1, GROUPS)
-    sizes = table.column("n_shingles").to_numpy()
-    found = []
+    sizes, parts, block = (table.column(c).to_numpy() for c in ("n_shingles", "_parts", "_block"))
+    found = [(np.empty(0, int),) * 2]
     for start, end in groups_of(table):
         a, b = may_be_alike(points[start:end], sizes[start:end])
         found.append((a + start, b + start))
-    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, int), np.empty(0, int))
+        if parts[start] > 1:
+            # Where many stay apart, those of similar size share a box.
+            apart = np.flatnonzero(roots(end - start, a, b) == np.arange(end - start))
+            apart = apart[np.argsort(sizes[start + apart], kind="stable")] + start
+            step = -(-len(apart) // most_boxes)
+            found.append((apart, apart[np.arange(len(apart)) // step * step]))
+    a, b = (np.concatenate(side) for side in zip(*found))
+    ids, place = np.unique(table.column("_id").to_numpy(), return_inverse=True)
+    root = roots(len(ids), place[a], place[b])
+    moved = np.flatnonzero(root != np.arange(len(root)))
+
+    own = root[place]
+    order = np.lexsort((own, block))
+    order = order[parts[order] > 1]
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(own[order]) != 0) | (np.diff(block[order]) != 0)
+    cuts = np.flatnonzero(new)
+    boxes = np.maximum.reduceat(points[order], cuts) if len(cuts) else points[:0]
+    least = np.minimum.reduceat(sizes[order], cuts) if len(cuts) else sizes[:0]
+    links = pa.table({"a": ids[moved], "b": ids[root[moved]]})
+    rest = pa.table(
+        {
+            "b": ids[own[order[cuts]]], "_block": block[order[cuts]], "n_shingles": least,
+            "_counts": pa.array([box.tobytes() for box in boxes], pa.binary()),
+        }
+    )
+    both = pa.concat_tables([links, rest], promote_options="default").combine_chunks()
+    return pa.RecordBatch.from_arrays([c.combine_chunks() for c in both.columns], both.column_names)
 
 
-def search_sets(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs within a group that are alike by their shingles."""
-    sets, found = table.column("_shingles"), []
-    for start, end in groups_of(table):
-        a, b = alike([np.frombuffer(s.as_py(), np.uint64) for s in sets.slice(start, end - start)])
-        found.append((a + start, b + start))
-    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, int), np.empty(0, int))
+def possible_links(classes: DataFrame) -> DataFrame:
+    """Rows (``a``, ``b``) that connect all documents which meet in a block and may be alike.
+
+    Parts of a large block are searched by themselves.  Then the boxes around what was linked there
+    meet, again in parts if they are many, so that the work follows the size of the block.
+    """
+    filed = in_parts(classes.select("_id", "n_shingles", F.explode("_keys").alias("_block")))
+    filed = filed.join(classes.select("_id", "_counts"), "_id")
+    search = partial(search_parts, most_boxes=max(1, PART_DOCS // FAN_OUT))
+    found = []
+    while True:
+        done = whole_groups(
+            filed, ["_block", "_part"], search, "a long, b long, _block long, n_shingles long, _counts binary"
+        ).checkpoint()
+        found.append(done.where("a is not null").select("a", "b").distinct())
+        boxes = done.where("a is null").select(F.col("b").alias("_id"), "n_shingles", "_block", "_counts")
+        if boxes.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        filed = in_parts(boxes)
 
 
 def link_similar(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -290,19 +240,10 @@ def link_similar(df: DataFrame, key: str = "doc_id", text: str = "text") -> Data
         F.any_value("_counts").alias("_counts"), F.any_value("_keys").alias("_keys"),
     ).withColumnRenamed("_first", "_id").checkpoint()
 
-    blocks = tiled(classes.select("_id", "n_shingles", F.explode("_keys").alias("_block")), "_block", "_id")
-    points = blocks.select("_id", "_block", "_tile").join(classes.select("_id", "_counts", "n_shingles"), "_id")
-    families = components(links_within(points, "_block", search_points))
+    families = components(possible_links(classes))
     members = families.unionByName(families.select(F.col("root").alias("id"), "root").distinct())
-
     texts = df.select(df[key].cast("long").alias("id"), df[text].alias("_t"))
-    members = F.broadcast(members) if members.count() <= BROADCAST_MEMBERS else members
-    found = texts.join(members, "id").select(F.col("id").alias("_id"), F.col("root").alias("_family"), "_t")
-    sets = with_text_columns(
-        found, "_t", StructType([StructField("n_shingles", LongType()), StructField("_shingles", BinaryType())]),
-        lambda column: list(zip(*[(len(s), s.tobytes()) for s in (shingles(t.as_py()) for t in column)])),
-    ).checkpoint()
-    linked = components(links_within(tiled(sets, "_family", "_id"), "_family", search_sets))
+    linked = components(links_in_families(texts, members, shingles, ALIKE, 100))
 
     own = classes.select("_set", F.col("_id").alias("_first")).join(
         linked.select(F.col("id").alias("_first"), "root"), "_first", "left"
