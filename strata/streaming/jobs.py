@@ -18,13 +18,16 @@ from strata.plans import silver
 from strata.plans.warehouse import dataset_folder
 from strata.sources import feeds
 
+#: Bytes of new files that a stream takes in one batch, so that many small files cost few batches.
+BYTES_PER_BATCH = 8 * 2**30
+
 SALES_COLUMNS = [
     "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt",
     "sls_sales", "sls_quantity", "sls_price",
 ]
 
 
-def feed_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def feed_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One feed in ``folder`` as an append-only stream, oldest first.
 
     The feed is one file or a folder of part files.  A stream takes a single file only from a
@@ -32,7 +35,7 @@ def feed_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
     """
     return (
         spark.readStream.schema(feeds.schema_of(name))
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", BYTES_PER_BATCH)
         .option("latestFirst", False)
         .parquet(posixpath.join(folder, f"{name}.parque[t]"))
     )

@@ -146,6 +146,16 @@ def test_sales_stream_restart_neither_loses_nor_repeats(spark):
     assert rejects.count() == 1
 
 
+def test_many_small_files_share_a_batch(spark):
+    folder, work = tempfile.mkdtemp(prefix="strata-feed-"), _root(spark)
+    feed = os.path.join(folder, "crm_sales_details.parquet")
+    os.mkdir(feed)
+    for i in range(6):  # made-up sales lines for the test
+        _write_feed(spark, feed, f"part-{i}.parquet", [(f"SO{i}", "P1", 10, 20240105, 20240110, 20240120, 20, 2, 10)])
+    assert spark.read.parquet(jobs.cleanse_sales_stream(spark, folder, work)).count() == 6
+    commits = os.path.join(work.replace("file:", ""), "stream", "_checkpoints", "silver_sales", "commits")
+    assert [name for name in os.listdir(commits) if name.isdigit()] == ["0"]
+
 
 def test_bronze_from_csv(spark):
     folder = tempfile.mkdtemp(prefix="strata-csv-")
