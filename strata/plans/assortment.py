@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
 
-from strata.operators.relational import scalars, semi_join
+from strata.operators.relational import scalars, semi_join, sized_for_broadcast
 from strata.plans import silver
 
+#: Sales lines whose baskets one task compares.
+LINES_PER_TASK = 250_000
+
 
 def margin_by_year(sales: DataFrame, versions: DataFrame) -> DataFrame:
     """Sales, cost and margin by year and product, at the cost in force on each order date.
@@ -50,10 +53,12 @@ def bought_together(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Every pair of products that share an order, with its lift over chance.
 
     ``products`` holds the current ``product_number`` values; other lines are left out.  Lines are
-    dealt by order once, which serves both sides of the join.
+    dealt by order once, which serves both sides of the join, in more tasks the more lines there are.
     """
-    lines = semi_join(sales.where(F.col("sls_ord_num").isNotNull()), "sls_prd_key", products, "product_number")
-    baskets = lines.select(F.col("sls_ord_num").alias("_order"), F.col("sls_prd_key").alias("product_a")).distinct()
+    current = sized_for_broadcast(products.distinct())
+    lines = semi_join(sales.where(F.col("sls_ord_num").isNotNull()), "sls_prd_key", current, "product_number")
+    sold = lines.select(F.col("sls_ord_num").alias("_order"), F.col("sls_prd_key").alias("product_a"))
+    baskets = sold.repartition(1 + sales.count() // LINES_PER_TASK, "_order").distinct()
     others = baskets.withColumnRenamed("product_a", "product_b")
     pairs = (
         baskets.join(others, "_order")

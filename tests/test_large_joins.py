@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators.relational import left_join
-from strata.plans import gold, reports
+from strata.plans import assortment, gold, reports
 
 
 @pytest.fixture
@@ -58,3 +58,17 @@ def test_frequent_keys_change_no_row(spark):
     want = left.join(right, left["k"] == right["r"], "left").collect()
     for options in ({}, {"frequent": [1, 9]}, {"frequent": [1, 9], "partitions": 3}):
         assert sorted(left_join(left, right, ["k"], ["r"], **options).collect(), key=repr) == sorted(want, key=repr)
+
+
+def test_baskets_are_not_dealt_by_product(spark, monkeypatch):
+    monkeypatch.setattr(assortment, "LINES_PER_TASK", 2)
+    sales = spark.createDataFrame([("A", "x"), ("A", "y"), ("A", "y"), ("B", "x"), ("B", "y"), ("C", "x"), ("C", "z")], "sls_ord_num string, sls_prd_key string")
+    products = spark.createDataFrame([("x",), ("y",), ("y",)], "product_number string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        pairs = assortment.bought_together(sales, products)
+        assert [tuple(r) for r in pairs.collect()] == [("x", "y", 2, 3, 2, 1.0)]
+        assert "hashpartitioning(sls_prd_key" not in pairs._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
