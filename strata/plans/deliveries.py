@@ -25,8 +25,10 @@ from strata.streaming.jobs import SALES_COLUMNS, run_to_end
 SALES, DELIVERIES = "crm_sales_details", "crm_sales_deliveries"
 REJECTED = ["record_id", "delivery_date", "record", "reason"]
 LEDGER = "delivery_date DATE, rows_read BIGINT, rows_loaded BIGINT, rows_rejected BIGINT"
-#: Part files that the stream takes in one batch.
+#: Part files that the stream takes in one batch, at least.
 FILES_PER_BATCH = 4
+#: Batches in which the stream takes all files that have landed, at most.
+BATCHES = 4
 
 
 def rejected_records(deliveries: DataFrame) -> DataFrame:
@@ -111,7 +113,9 @@ def arriving_deliveries(spark: SparkSession, folder: str) -> tuple[DataFrame, st
     work = posixpath.join(warehouse.dataset_folder(spark, folder), "delivery-stream")
     landing = posixpath.join(work, "landing")
     land_new(spark, feeds.read_table(spark, folder, DELIVERIES), landing)
-    stream = spark.readStream.schema(feeds.schema_of(DELIVERIES)).option("maxFilesPerTrigger", FILES_PER_BATCH)
+    files = len(tables.read_or_empty(spark, landing, feeds.schema_of(DELIVERIES)).inputFiles())
+    in_a_batch = max(FILES_PER_BATCH, -(-files // BATCHES))
+    stream = spark.readStream.schema(feeds.schema_of(DELIVERIES)).option("maxFilesPerTrigger", in_a_batch)
     return stream.parquet(landing), work
 
 

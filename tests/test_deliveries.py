@@ -152,3 +152,12 @@ def test_a_batch_that_comes_again_replaces_itself(spark, scratch):
         deliveries.add_to_daily_totals(scratch, batch, number)
     got = deliveries.tables.read_current(spark, f"{scratch}/totals").collect()
     assert {tuple(r) for r in got} == {(None, 1, 2, None, None), (dt.date(2024, 1, 1), 1, 4, 4, 20)}
+
+
+def test_many_landed_files_share_a_few_batches(spark, scratch):
+    days = [(i, dt.date(2024, 1, 1 + i % 8), f"SO{i},P1,7,20240102,20240103,20240104,10,1,10") for i in range(64)]
+    given = spark.createDataFrame(days, "record_id long, delivery_date date, record string").repartition(8)
+    given.write.parquet(f"{scratch}/crm_sales_deliveries.parquet")
+    assert [tuple(r) for r in deliveries.daily_sales_stream(spark, scratch).collect()] == [(dt.date(2024, 1, 2), 64, 64, 64, 640)]
+    work = Path(deliveries.warehouse.dataset_folder(spark, scratch).removeprefix("file:")) / "delivery-stream" / "daily"
+    assert 1 < len(list((work / "by-order").iterdir())) <= deliveries.BATCHES
