@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 VERSION_PREFIX = "version="
+#: Codec of table versions: every layer keeps all its rows, so their size on disk matters.
+COMPRESSION = "zstd"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -91,7 +93,7 @@ def publish_observed(
     path = new_version_path(table)
     obs = Observation()
     observed = df.observe(obs, *[c.alias(name) for name, c in metrics.items()])
-    writer = observed.write.mode("errorifexists")
+    writer = observed.write.mode("errorifexists").option("compression", COMPRESSION)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -32,6 +32,13 @@ def test_versions_and_unfinished_writes(spark):
     assert tables.read_current(spark, table).count() == 5
 
 
+def test_versions_are_compressed_for_size(spark):
+    path, _ = tables.publish(spark.range(5).coalesce(1), posixpath.join(_root(spark), "t"))
+    [part] = [name for name in os.listdir(path.replace("file:", "")) if name.endswith(".parquet")]
+    found = pq.ParquetFile(os.path.join(path.replace("file:", ""), part)).metadata.row_group(0).column(0)
+    assert found.compression == "ZSTD"
+
+
 def test_bronze_counts_and_rerun(spark, sf0001):
     work = _root(spark)
     first = warehouse.load_bronze(spark, sf0001, work, warehouse.Audit(spark, work))
