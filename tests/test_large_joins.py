@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from strata.operators import relational
 from strata.operators.relational import left_join
 from strata.plans import assortment, gold, reports
 
@@ -72,3 +75,21 @@ def test_baskets_are_not_dealt_by_product(spark, monkeypatch):
         assert "hashpartitioning(sls_prd_key" not in pairs._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+@pytest.mark.parametrize("report", [reports.kpi_summary])
+def test_tasks_that_count_distinct_values_follow_the_lines(spark, monkeypatch, report):
+    want = sorted(report(star(spark)).collect(), key=repr)
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 1_000)
+    made = report(star(spark))
+    assert sorted(made.collect(), key=repr) == want
+    # 38,000 lines, as customer 7 stands there twice.
+    plan = made._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"(hash|range)partitioning\([^)]*order_number[^)]*, 39\)", plan)
+
+
+def test_values_are_counted_once_and_nulls_not_at_all(spark, monkeypatch):
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 2)
+    rows = spark.createDataFrame([(1, "a", 1), (1, "a", 2), (1, None, 3), (1, None, 4), (None, "a", 5), (None, "b", None)], "k int, v string, n int")
+    found = relational.per_value(rows, ["k"], "v", 6, F.sum("n").alias("n")).groupBy("k").agg(F.count("v"), F.sum("n"))
+    assert {tuple(r) for r in found.collect()} == {(1, 1, 10), (None, 2, 5)}
