@@ -284,10 +284,14 @@ def customer_report_table_query(spark: SparkSession, folder: str) -> DataFrame:
     """The customer report, built from the feeds and written as a table for readers."""
     work = dataset_folder(spark, folder)
     audit = Audit(spark, work)
-    report = reports.customer_report(gold.star_from_feeds(spark, folder))
+    star = gold.star_from_feeds(spark, folder)
 
     def run():
-        return tables.publish(report, posixpath.join(work, "report", "customer_report"))
+        # The report reads its lines twice, so they are joined with the dimensions once and written.
+        lines = star.sales_fact.select(*reports.CUSTOMER_REPORT_LINES)
+        path, _ = tables.publish(lines, posixpath.join(work, "report", "customer_report_lines"))
+        written = gold.Star(star.dim_customers, star.dim_products, spark.read.parquet(path))
+        return tables.publish(reports.customer_report(written), posixpath.join(work, "report", "customer_report"))
 
     (path, rows), secs = _timed(audit, "report", "customer_report", run)
     audit.record("report", "customer_report", None, rows, None, "ok", secs)
