@@ -21,26 +21,30 @@ def parse_records(df: DataFrame, feed: str, record: str = "record") -> DataFrame
     record, and empty fields are NULL.  Only text and whole-number columns are supported.
     """
     columns = columns_of(feed)
-    line = F.concat(F.regexp_replace(record, r"\r\z", ""), F.lit(","))
+    bare = F.regexp_replace(record, r"\r\z", "")
+    line = F.concat(bare, F.lit(","))
     whole = line.rlike(rf"\A(?:(?:{FIELD}),){{{len(columns)}}}\z")
 
     def text(field):
         inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), inner).when(field != "", field)
 
-    fields = F.when(whole, F.transform(F.regexp_extract_all(line, F.lit(f"({FIELD}),"), F.lit(1)), text))
-    # Filters on the results would repeat the parsing for every mention of a field; a generator of
-    # one row keeps them above it.
+    quoted = F.when(whole, F.transform(F.regexp_extract_all(line, F.lit(f"({FIELD}),"), F.lit(1)), text))
+    # Few records have quotes; all others need no pattern to be split.
+    fields = F.when(F.contains(bare, F.lit('"')), quoted).otherwise(F.split(bare, ","))
+    # Each mention of a result would repeat the parsing; generators of one row keep the mentions above it.
     split = df.select("*", F.explode(F.array(fields)).alias("_fields"))
-    values, mistyped, too_long = {}, F.lit(False), F.lit(False)
+    values, mistyped, too_long = [], F.lit(False), F.lit(False)
     for i, (name, kind) in enumerate(columns):
-        value = F.col("_fields")[i]
+        value = F.get("_fields", F.lit(i))
         if kind == "string":
-            values[name] = F.nullif(value, F.lit(""))
+            values.append(F.nullif(value, F.lit("")).alias(name))
             too_long = too_long | F.coalesce(F.length(value) > MAX_TEXT, F.lit(False))
         else:
-            digits = F.nullif(F.trim(value), F.lit(""))
-            values[name] = F.when(digits.rlike(NUMBER), digits.try_cast(kind))
-            mistyped = mistyped | (digits.isNotNull() & values[name].isNull())
-    reason = F.when(F.col("_fields").isNull(), "fields").when(mistyped, "type").when(too_long, "length")
-    return split.select(*df.columns, reason.alias("reason"), *[v.alias(name) for name, v in values.items()])
+            digits = F.trim(value)
+            values.append(F.when(digits.rlike(NUMBER), digits.try_cast(kind)).alias(name))
+            mistyped = mistyped | (F.coalesce(digits != "", F.lit(False)) & F.col("_typed")[name].isNull())
+    typed = F.when(F.size("_fields") == len(columns), F.struct(*values))
+    parsed = split.select("*", F.explode(F.array(typed)).alias("_typed"))
+    reason = F.when(F.col("_typed").isNull(), "fields").when(mistyped, "type").when(too_long, "length")
+    return parsed.select(*df.columns, reason.alias("reason"), *[F.col("_typed")[name].alias(name) for name, _ in columns])

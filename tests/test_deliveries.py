@@ -41,6 +41,18 @@ def test_records_are_typed_or_rejected_with_a_reason(spark):
     assert tuple(got['S"O,"",7,20241399,0,0,1,1,1'])[2:5] == ('S"O', None, 7)
 
 
+def test_each_number_of_a_record_is_parsed_once(spark):
+    parsed = parse_records(spark.createDataFrame([(r,) for r in RECORDS], "record string"), "crm_sales_details")
+    marked = parsed.withColumn("fits", F.col("reason").isNull())
+    before = spark.conf.get("spark.sql.debug.maxToStringFields")
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        plan = marked._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.debug.maxToStringFields", before)
+    assert plan.count("[+-]?[0-9]+") == 7
+
+
 def test_stream_and_rejects_share_out_all_records(spark, sf0001):
     read = read_table(spark, sf0001, "crm_sales_deliveries").select("record_id")
     for _ in range(2):  # the second run finds nothing new
