@@ -188,11 +188,12 @@ def links_in_groups(sets: DataFrame, least: int, of: int) -> DataFrame:
         is_large = (F.col("_docs") > SMALL_GROUP) | (F.col("_elements") > SMALL_ELEMENTS)
         large = sizes.where(is_large).select("_group", "_docs")
         some_large = large.count()
+        # The sets are long, so they are not shuffled just to tell small groups from large ones.
+        large = F.broadcast(large) if some_large <= BROADCAST_ROWS else large
         small = sets.join(large.select("_group"), "_group", "left_anti") if some_large else sets
         found.append(small_group_links(small, least, of).checkpoint())
         if not some_large:
             return reduce(DataFrame.unionByName, found)
-        large = F.broadcast(large) if some_large <= BROADCAST_ROWS else large
         links, sets = split_large(sets, large, least, of)
         found.append(links.checkpoint())
         sets = sets.checkpoint()

@@ -94,3 +94,22 @@ def test_odd_rows(spark):
     want = [(1, 1, 1, True), (2, 1, 2, True), (5, 1, 2, False), (5, 1, 2, False), (7, 1, 7, True), (8, 0, 8, True), (9, 0, 9, True), (None, 1, None, True)]
     assert got == sorted(want, key=repr)
     assert link_near_copies(frame.where("false")).count() == 0
+
+
+def test_sets_are_not_shuffled_to_find_the_small_groups(spark, monkeypatch):
+    monkeypatch.setattr(set_links, "SMALL_GROUP", 5)
+    given, links = [], set_links.small_group_links
+
+    def seen(sets, least, of):
+        given.append(sets._jdf.queryExecution().executedPlan().toString())
+        return links(sets, least, of)
+
+    monkeypatch.setattr(set_links, "small_group_links", seen)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = [(group, 10 * group + i, [1, 2, 3 + i]) for group, size in ((0, 3), (1, 8)) for i in range(size)]
+        set_links.links_in_groups(spark.createDataFrame(rows, "_group long, _id long, _set array<long>"), 80, 100).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "LeftAnti" in given[0] and "hashpartitioning" not in given[0]
