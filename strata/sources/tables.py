@@ -15,6 +15,8 @@ import datetime as dt
 import hashlib
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ from pyspark.sql import functions as F
 VERSION_PREFIX = "version="
 #: Codec of table versions: every layer keeps all its rows, so their size on disk matters.
 COMPRESSION = "zstd"
+#: Partitions that one task writes side by side.  Rows of any further ones are sorted by partition first.
+OPEN_PARTITIONS = 4
 
 
 def _fs(spark: SparkSession, path: str):
@@ -82,13 +86,29 @@ def read_current(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+@contextmanager
+def _open_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Lets each task write up to ``count`` partitions side by side, then restores the setting."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, count)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def publish_observed(
     df: DataFrame, table: str, metrics: dict[str, Column], partition_by: list[str] | None = None
 ) -> tuple[str, dict[str, int]]:
     """Writes ``df`` as the next version of ``table`` and returns (version path, metrics).
 
     The metrics (aggregate columns, e.g. row counts) are observed during the write itself, so
-    they cost no extra pass over the data.
+    they cost no extra pass over the data.  Nor are the rows sorted for a few partitions: that would
+    hold a whole file split in memory, or spill it.
     """
     path = new_version_path(table)
     obs = Observation()
@@ -96,7 +116,8 @@ def publish_observed(
     writer = observed.write.mode("errorifexists").option("compression", COMPRESSION)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    with _open_partitions(df.sparkSession, OPEN_PARTITIONS):
+        writer.parquet(path)
     return path, {name: int(obs.get[name] or 0) for name in metrics}
 
 

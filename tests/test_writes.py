@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import posixpath
 import tempfile
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -39,6 +40,40 @@ def test_versions_are_compressed_for_size(spark):
     assert found.compression == "ZSTD"
 
 
+def test_partitioned_versions_are_written_as_rows_come(spark):
+    """Rows are not all held back to be sorted by partition before the first one is written."""
+    table = posixpath.join(_root(spark), "t")
+    local = table.replace("file:", "")
+
+    def files() -> int:
+        return sum(name.endswith(".parquet") for _, _, names in os.walk(local) for name in names)
+
+    def rows(_):
+        for _ in range(20):
+            yield pa.RecordBatch.from_pydict({"found": [-1] * 10_000, "part": [0, 1] * 5_000})
+        deadline = time.monotonic() + 20
+        while not files() and time.monotonic() < deadline:
+            time.sleep(0.1)
+        yield pa.RecordBatch.from_pydict({"found": [files()], "part": [2]})
+
+    source = spark.range(1).coalesce(1).mapInArrow(rows, "found bigint, part bigint")
+    path, n = tables.publish(source, table, ["part"])
+    written = spark.read.parquet(path)
+    assert n == 200_001 and written.where("part = 2").first()["found"] > 0
+    assert {r["part"]: r["count"] for r in written.groupBy("part").count().collect()} == {0: 100_000, 1: 100_000, 2: 1}
+
+
+def test_more_partitions_than_a_task_keeps_open(spark):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    many = 3 * tables.OPEN_PARTITIONS
+    source = spark.range(1000).coalesce(1).withColumn("part", F.col("id") % many)
+    path, n = tables.publish(source, posixpath.join(_root(spark), "t"), ["part"])
+    written = spark.read.parquet(path)
+    assert n == written.count() == 1000 and written.where(F.col("part") != F.col("id") % many).count() == 0
+    assert written.select("id").distinct().count() == 1000 and spark.conf.get(name) == before
+
+
 def test_bronze_counts_and_rerun(spark, sf0001):
     work = _root(spark)
     first = warehouse.load_bronze(spark, sf0001, work, warehouse.Audit(spark, work))
