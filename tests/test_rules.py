@@ -77,6 +77,19 @@ def test_keep_latest_and_first(spark):
     assert [r.v for r in first] == ["c", "d"]
 
 
+def test_keep_latest_moves_each_column_once(spark):
+    day = dt.date(2024, 3, 1)
+    # Unknown dates lose, ties go to the greatest other columns (unknown lowest), repeated rows give one.
+    rows = [("a", None, 1, day), ("a", 5, 1, day), ("z", 9, 1, None), (None, 7, 2, None), (None, 7, 2, None), ("b", 1, None, day)]
+    df = spark.createDataFrame(rows, "v string, n int, k int, d date")
+    latest = keep_latest(df, ["k"], "d")
+    assert latest.columns == df.columns
+    assert sorted(tuple(r) for r in latest.select("k", "v", "n", "d").collect()) == [(1, "a", 5, day), (2, None, 7, None)]
+    assert keep_latest(df, ["k"], "d", drop_null_keys=False).count() == 3
+    aggregate = next(x for x in latest._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate" in x)
+    assert aggregate.count("n#") == 1
+
+
 def test_validity_dates(spark):
     rows = [(1, "AB-CD-P1", "x", 10, "M ", dt.datetime(2023, 3, 1), None),
             (2, "AB-CD-P1", "x", None, None, dt.datetime(2024, 3, 1), None)]
